@@ -261,3 +261,157 @@ def store_return_rate(mart: Mart, k: int = 10) -> DataFrame:
 def table_preview(table: DataFrame, key: str, columns: list[str], n: int) -> DataFrame:
     """Chosen columns of a table: the ``n`` rows with the smallest primary key, in key order."""
     return table.select(*columns).orderBy(F.col(key).asc()).limit(n)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Each report as DuckDB SQL over the raw line tables (the star schema CTEs
+# first); tests compare the Spark reports with them.
+
+from vitrine.functions import sql_fragments as _q  # noqa: E402
+from vitrine.plans.star import STAR_SCHEMA_SQL as _STAR  # noqa: E402
+
+_MONTHLY = """,
+mensal AS (
+  SELECT t.ano, t.mes, COUNT(*) AS linhas,
+         SUM(f.qtd_vendida) AS qtd_vendida, SUM(f.receita_bruta) AS receita_bruta,
+         SUM(f.valor_devolvido) AS valor_devolvido, SUM(f.receita_liquida) AS receita_liquida,
+         SUM(f.lucro_bruto) AS lucro_bruto
+  FROM fato_vendas f JOIN dim_tempo t ON f.sk_tempo = t.sk_tempo
+  GROUP BY t.ano, t.mes
+)
+"""
+
+MONTHLY_REVENUE_PROFIT_SQL = (
+    _STAR
+    + _MONTHLY
+    + f"""
+SELECT ano, mes, CAST(linhas AS BIGINT) AS total_pedidos, CAST(qtd_vendida AS BIGINT) AS volume_pecas,
+       CAST(receita_bruta AS DECIMAL(25,2)) AS receita_bruta, CAST(valor_devolvido AS DECIMAL(25,2)) AS total_devolucoes,
+       CAST(receita_liquida AS DECIMAL(25,2)) AS receita_liquida, CAST(lucro_bruto AS DECIMAL(25,2)) AS lucro_bruto,
+       {_q.pct('lucro_bruto', 'receita_liquida')} AS margem_lucro_pct
+FROM mensal ORDER BY ano, mes"""
+)
+
+MONTHLY_SALES_RECENT_FIRST_SQL = (
+    _STAR
+    + _MONTHLY
+    + """
+SELECT ano, mes, CAST(linhas AS BIGINT) AS num_transacoes, CAST(receita_liquida AS DECIMAL(25,2)) AS receita_total,
+       CAST(lucro_bruto AS DECIMAL(25,2)) AS lucro_total
+FROM mensal ORDER BY ano DESC, mes DESC"""
+)
+
+YEARLY_SUMMARY_SQL = (
+    _STAR
+    + """
+SELECT t.ano, CAST(COUNT(*) AS BIGINT) AS total_vendas, CAST(SUM(f.qtd_vendida) AS BIGINT) AS itens_vendidos,
+       CAST(SUM(f.qtd_devolvida) AS BIGINT) AS itens_devolvidos,
+       CAST(ROUND(SUM(f.receita_bruta), 2) AS DECIMAL(25,2)) AS receita_bruta,
+       CAST(ROUND(SUM(f.receita_liquida), 2) AS DECIMAL(25,2)) AS receita_liquida,
+       CAST(ROUND(SUM(f.lucro_bruto), 2) AS DECIMAL(25,2)) AS lucro_bruto
+FROM fato_vendas f JOIN dim_tempo t ON f.sk_tempo = t.sk_tempo
+GROUP BY t.ano ORDER BY t.ano"""
+)
+
+MONTHLY_GROWTH_YTD_SQL = (
+    _STAR
+    + """,
+mes_base AS (
+  SELECT t.ano, t.mes, COUNT(*) AS total_pedidos, COUNT(DISTINCT f.sk_cliente) AS clientes_unicos,
+         CAST(SUM(f.receita_liquida) AS DECIMAL(25,2)) AS receita_mes, CAST(SUM(f.lucro_bruto) AS DECIMAL(25,2)) AS lucro_mes
+  FROM fato_vendas f JOIN dim_tempo t ON f.sk_tempo = t.sk_tempo
+  GROUP BY t.ano, t.mes
+),
+com_lag AS (
+  SELECT *, LAG(receita_mes) OVER (PARTITION BY ano ORDER BY mes) AS receita_mes_anterior,
+         CAST(SUM(receita_mes) OVER (PARTITION BY ano ORDER BY mes ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              AS DECIMAL(25,2)) AS receita_acumulada_ano
+  FROM mes_base
+)
+"""
+    + f"""
+SELECT ano, mes, CAST(total_pedidos AS BIGINT) AS total_pedidos, CAST(clientes_unicos AS BIGINT) AS clientes_unicos,
+       receita_mes, lucro_mes, receita_mes_anterior,
+       {_q.pct('receita_mes - receita_mes_anterior', 'receita_mes_anterior')} AS crescimento_mom_pct,
+       receita_acumulada_ano,
+       {_q.pct('lucro_mes', 'receita_mes')} AS margem_lucro_pct
+FROM com_lag ORDER BY ano, mes"""
+)
+
+TOP_PRODUCTS_BY_REVENUE_SQL = (
+    _STAR
+    + """
+SELECT p.id_produto AS codigo_produto, p.nome_produto, p.categoria,
+       CAST(SUM(f.qtd_vendida) AS BIGINT) AS quantidade_total,
+       CAST(SUM(f.receita_liquida) AS DECIMAL(25,2)) AS receita_total,
+       CAST(SUM(f.lucro_bruto) AS DECIMAL(25,2)) AS lucro_total
+FROM fato_vendas f JOIN dim_produto p ON f.sk_produto = p.sk_produto
+GROUP BY p.id_produto, p.nome_produto, p.categoria
+ORDER BY receita_total DESC, codigo_produto LIMIT 10"""
+)
+
+TOP_PRODUCTS_NET_QUANTITY_SQL = (
+    _STAR
+    + """
+SELECT nome_produto, categoria, qtd_total, receita_total FROM (
+  SELECT p.sk_produto, p.nome_produto, p.categoria,
+         CAST(SUM(f.qtd_liquida) AS BIGINT) AS qtd_total,
+         CAST(SUM(f.receita_liquida) AS DECIMAL(25,2)) AS receita_total
+  FROM fato_vendas f JOIN dim_produto p ON f.sk_produto = p.sk_produto
+  GROUP BY p.sk_produto, p.nome_produto, p.categoria
+  ORDER BY receita_total DESC, p.sk_produto LIMIT 10
+) ORDER BY receita_total DESC"""
+)
+
+CATEGORY_MARGIN_SQL = (
+    _STAR
+    + """,
+cat AS (
+  SELECT p.categoria, COUNT(*) AS total_vendas,
+         CAST(SUM(f.receita_liquida) AS DECIMAL(25,2)) AS receita_liquida,
+         CAST(SUM(f.custo_total) AS DECIMAL(25,2)) AS custo_total,
+         CAST(SUM(f.lucro_bruto) AS DECIMAL(25,2)) AS lucro_bruto
+  FROM fato_vendas f JOIN dim_produto p ON f.sk_produto = p.sk_produto
+  GROUP BY p.categoria
+)
+"""
+    + f"""
+SELECT categoria, CAST(total_vendas AS BIGINT) AS total_vendas, receita_liquida, custo_total, lucro_bruto,
+       {_q.pct('lucro_bruto', 'receita_liquida')} AS margem_pct
+FROM cat ORDER BY receita_liquida DESC"""
+)
+
+STATE_PERFORMANCE_SQL = (
+    _STAR
+    + """,
+uf AS (
+  SELECT s.estado, COUNT(DISTINCT f.sk_loja) AS total_lojas_ativas, COUNT(*) AS total_pedidos,
+         CAST(SUM(f.receita_liquida) AS DECIMAL(25,2)) AS receita_liquida
+  FROM fato_vendas f JOIN dim_loja s ON f.sk_loja = s.sk_loja
+  GROUP BY s.estado
+)
+"""
+    + f"""
+SELECT estado, CAST(total_lojas_ativas AS BIGINT) AS total_lojas_ativas, CAST(total_pedidos AS BIGINT) AS total_pedidos,
+       receita_liquida, {_q.ratio('receita_liquida', 'total_pedidos')} AS ticket_medio_pedido
+FROM uf ORDER BY receita_liquida DESC"""
+)
+
+STORE_RETURN_RATE_SQL = (
+    _STAR
+    + """,
+lojas AS (
+  SELECT s.nome_loja, s.cidade, s.estado,
+         CAST(SUM(f.receita_bruta) AS DECIMAL(25,2)) AS receita_bruta,
+         CAST(SUM(f.valor_devolvido) AS DECIMAL(25,2)) AS valor_devolvido
+  FROM fato_vendas f JOIN dim_loja s ON f.sk_loja = s.sk_loja
+  GROUP BY s.nome_loja, s.cidade, s.estado
+  HAVING SUM(f.valor_devolvido) > 0
+)
+"""
+    + f"""
+SELECT nome_loja, cidade, estado, receita_bruta, valor_devolvido,
+       {_q.pct('valor_devolvido', 'receita_bruta')} AS taxa_devolucao_pct
+FROM lojas ORDER BY taxa_devolucao_pct DESC NULLS FIRST, nome_loja, cidade, estado LIMIT 10"""
+)
