@@ -17,7 +17,8 @@ from vitrine.functions.measures import pct, ratio
 from vitrine.operators.joins import sized_broadcast
 from vitrine.plans.star import Mart
 
-_COUNT = F.count(F.lit(1))
+def _count() -> Column:
+    return F.count(F.lit(1))
 
 
 def _sum(c: str) -> Column:
@@ -32,7 +33,7 @@ def star_join(facts: DataFrame, dim: DataFrame, key: str, columns: list[str]) ->
 
 def _by_date(fact: DataFrame) -> DataFrame:
     return fact.groupBy("sk_tempo").agg(
-        _COUNT.alias("linhas"),
+        _count().alias("linhas"),
         _sum("qtd_vendida"),
         _sum("qtd_devolvida"),
         _sum("receita_bruta"),
@@ -103,7 +104,7 @@ def monthly_customers(mart: Mart) -> DataFrame:
     """Exact distinct customers per (ano, mes)."""
     pairs = mart.fato_vendas.select("sk_tempo", "sk_cliente").distinct()
     dated = star_join(pairs, mart.dim_tempo, "sk_tempo", ["ano", "mes"])
-    return dated.select("ano", "mes", "sk_cliente").distinct().groupBy("ano", "mes").agg(_COUNT.alias("clientes_unicos"))
+    return dated.select("ano", "mes", "sk_cliente").distinct().groupBy("ano", "mes").agg(_count().alias("clientes_unicos"))
 
 
 def monthly_growth_ytd(mart: Mart) -> DataFrame:
@@ -144,7 +145,7 @@ def monthly_growth_ytd(mart: Mart) -> DataFrame:
 
 def _by_product(fact: DataFrame) -> DataFrame:
     return fact.groupBy("sk_produto").agg(
-        _COUNT.alias("linhas"),
+        _count().alias("linhas"),
         _sum("qtd_vendida"),
         _sum("qtd_liquida"),
         _sum("receita_liquida"),
@@ -207,7 +208,7 @@ def category_margin(mart: Mart) -> DataFrame:
 
 def _by_store(fact: DataFrame) -> DataFrame:
     return fact.groupBy("sk_loja").agg(
-        _COUNT.alias("linhas"),
+        _count().alias("linhas"),
         _sum("receita_bruta"),
         _sum("valor_devolvido"),
         _sum("receita_liquida"),
@@ -218,7 +219,7 @@ def state_performance(mart: Mart) -> DataFrame:
     """Per state: active stores, sales count, net revenue and mean net revenue per line."""
     s = star_join(_by_store(mart.fato_vendas), mart.dim_loja, "sk_loja", ["estado"])
     g = s.groupBy("estado").agg(
-        _COUNT.alias("total_lojas_ativas"),
+        _count().alias("total_lojas_ativas"),
         F.sum("linhas").alias("total_pedidos"),
         F.sum("receita_liquida").cast("decimal(25,2)").alias("receita_liquida"),
     )
