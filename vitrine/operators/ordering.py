@@ -44,6 +44,18 @@ def first_per_key(
     )
 
 
+def _block_rows(df: DataFrame) -> int:
+    """Block size: the configured maximum, or smaller so that even a small
+    input gives every core a few blocks to number."""
+    spark = df.sparkSession
+    limit = config.get_int(spark, config.NUMBERING_BLOCK_ROWS)
+    spread = 4 * spark.sparkContext.defaultParallelism * limit
+    n = df.limit(spread).count()
+    if n >= spread:
+        return limit
+    return max(256, -(-n // (4 * spark.sparkContext.defaultParallelism)))
+
+
 def dense_number(
     df: DataFrame,
     name: str,
@@ -57,7 +69,7 @@ def dense_number(
     input is split or partitioned.
     """
     if block_rows is None:
-        block_rows = config.get_int(df.sparkSession, config.NUMBERING_BLOCK_ROWS)
+        block_rows = _block_rows(df)
     *lead, last = order
     blk = "__block"
     keys = [*lead, blk]

@@ -9,6 +9,7 @@ blocking checks find violations publishes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ from vitrine.sources.spreadsheets import (
     store_records,
 )
 
+# Independent Spark jobs of a load that may run at the same time.
+PARALLEL_STEPS = 4
 LOADED_FILES = "arquivos_carregados"
 LOADED_FILES_SCHEMA = StructType([StructField("arquivo", StringType(), False), StructField("lote", IntegerType(), False)])
 STAGING = "_staging"
@@ -80,21 +83,23 @@ def full_load(spark: SparkSession, raw: RawInputs, target: str, gate: bool = Tru
     store = MartStore(spark, target)
     run = store.new_run()
     keep = _writer(spark, store, run)
-    mart = build_mart(raw, keep)
-    write_parquet(raw.sales.select("arquivo", "lote").distinct(), store.run_path(run, LOADED_FILES))
-    counts = [
-        ("clientes_lidos", customer_records(raw.customers).count()),
-        ("produtos_lidos", product_records(raw.products).count()),
-        ("lojas_lidas", store_file_records(raw.stores).count()),
-        ("vendas_lidas", spark.read.parquet(store.run_path(run, f"{STAGING}/vendas_tipadas")).count()),
-    ]
-    for name, df in mart.tables().items():
-        if name != "fato_origem":
-            counts.append((name if name != "rejeitos" else "vendas_rejeitadas", df.count()))
-    if gate:
-        failed = quality.gate_failures(mart)
-        if failed:
-            raise GateError(f"run {run} not published; failed checks: {', '.join(failed)}")
+    mart = build_mart(raw, keep, threads=PARALLEL_STEPS)
+    staged = spark.read.parquet(store.run_path(run, f"{STAGING}/vendas_tipadas"))
+    counted = {
+        "clientes_lidos": customer_records(raw.customers),
+        "produtos_lidos": product_records(raw.products),
+        "lojas_lidas": store_file_records(raw.stores),
+        "vendas_lidas": staged,
+        **{n if n != "rejeitos" else "vendas_rejeitadas": df for n, df in mart.tables().items() if n != "fato_origem"},
+    }
+    with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
+        files = pool.submit(write_parquet, raw.sales.select("arquivo", "lote").distinct(), store.run_path(run, LOADED_FILES))
+        checks = pool.submit(quality.gate_failures, mart) if gate else None
+        counts = [(name, n) for name, n in zip(counted, pool.map(lambda df: df.count(), counted.values()))]
+        files.result()
+        failed = checks.result() if checks else []
+    if failed:
+        raise GateError(f"run {run} not published; failed checks: {', '.join(failed)}")
     store.commit([run])
     return _stage_rows(spark, counts)
 

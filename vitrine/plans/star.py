@@ -10,6 +10,7 @@ decimal measures.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
@@ -225,30 +226,46 @@ def _as_is(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def build_mart(raw: RawInputs, keep: Callable[[str, DataFrame], DataFrame] = _as_is) -> Mart:
+def build_mart(
+    raw: RawInputs,
+    keep: Callable[[str, DataFrame], DataFrame] = _as_is,
+    threads: int = 1,
+) -> Mart:
     """The whole mart from raw line tables.
 
     ``keep(name, df)`` is called on each intermediate that later steps read
-    more than once (typed sales, the dimensions, the resolved sales) and on
-    the fact and rejects; it may checkpoint or write them, and returns the
-    frame to continue from.  By default everything stays lazy.
+    more than once (typed sales, the dimensions, the resolved and numbered
+    sales) and on the published tables; it may write them, and returns the
+    frame to continue from.  By default everything stays lazy.  With
+    ``threads > 1`` independent steps (the four inputs; then the fact, its
+    origin and the rejects) are kept concurrently, so small Spark jobs
+    overlap instead of queueing.
     """
-    sales = keep("vendas_tipadas", typed_sales(sales_records(raw.sales)))
-    customers = keep("dim_cliente", dim_customer(typed_customers(customer_records(raw.customers))))
-    products = keep("dim_produto", dim_product(typed_products(product_records(raw.products))))
-    stores = keep("dim_loja", dim_store(typed_stores(store_records(raw.stores))))
-    times = keep("dim_tempo", dim_time(sales))
-    resolved = keep("vendas_resolvidas", resolve_sales(sales, customers, products, stores))
-    numbered = keep("vendas_numeradas", numbered_sales(resolved))
-    return Mart(
-        dim_cliente=customers,
-        dim_produto=products,
-        dim_loja=stores,
-        dim_tempo=times,
-        fato_vendas=keep("fato_vendas", conform(numbered, "fato_vendas")),
-        rejeitos=keep("rejeitos", sales_rejects(resolved)),
-        fato_origem=keep("fato_origem", fact_origin(numbered)),
-    )
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        first = {
+            "vendas_tipadas": lambda: typed_sales(sales_records(raw.sales)),
+            "dim_cliente": lambda: dim_customer(typed_customers(customer_records(raw.customers))),
+            "dim_produto": lambda: dim_product(typed_products(product_records(raw.products))),
+            "dim_loja": lambda: dim_store(typed_stores(store_records(raw.stores))),
+        }
+        done = {name: pool.submit(lambda n=name, b=build: keep(n, b())) for name, build in first.items()}
+        sales = done["vendas_tipadas"].result()
+        times = pool.submit(keep, "dim_tempo", dim_time(sales))
+        customers, products, stores = (done[n].result() for n in ("dim_cliente", "dim_produto", "dim_loja"))
+        resolved = keep("vendas_resolvidas", resolve_sales(sales, customers, products, stores))
+        rejects = pool.submit(keep, "rejeitos", sales_rejects(resolved))
+        numbered = keep("vendas_numeradas", numbered_sales(resolved))
+        fact = pool.submit(keep, "fato_vendas", conform(numbered, "fato_vendas"))
+        origin = pool.submit(keep, "fato_origem", fact_origin(numbered))
+        return Mart(
+            dim_cliente=customers,
+            dim_produto=products,
+            dim_loja=stores,
+            dim_tempo=times.result(),
+            fato_vendas=fact.result(),
+            rejeitos=rejects.result(),
+            fato_origem=origin.result(),
+        )
 
 
 # ---------------------------------------------------------------- reference SQL
