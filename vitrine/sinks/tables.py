@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vitrine.schema import MART_SCHEMAS
 
@@ -47,8 +48,9 @@ def write_clustered_fact(fact: DataFrame, path: str, mode: str = "errorifexists"
 def read_clustered_fact(spark: SparkSession, path: str) -> DataFrame:
     """The clustered fact with its ``ano`` partition column first."""
     schema = MART_SCHEMAS["fato_vendas"]
-    df = spark.read.parquet(path)
-    return df.select(F.col(FACT_PARTITION).cast("int").alias(FACT_PARTITION), *[f.name for f in schema.fields])
+    stored = StructType([*schema.fields, StructField(FACT_PARTITION, IntegerType(), True)])
+    df = spark.read.schema(stored).parquet(path)
+    return df.select(FACT_PARTITION, *[f.name for f in schema.fields])
 
 
 # Rows per INSERT batch when exporting to a database: registers, calendar, fact.
