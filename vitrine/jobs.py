@@ -548,3 +548,376 @@ def orphan_anti_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_left_join(spark: SparkSession, folder: str) -> DataFrame:
     return quality.multi_left_join(published_mart(spark, folder))
+
+
+# ================================================================ reference SQL
+#
+# DuckDB SQL over the raw tables, stating what each job above returns; tests
+# compare the jobs with them.  The star schema CTEs come first.
+
+from vitrine.functions import sql_fragments as _q  # noqa: E402
+from vitrine.plans.star import STAR_SCHEMA_SQL as _STAR  # noqa: E402
+from vitrine.schema import NATURAL_KEYS as _NK  # noqa: E402
+from vitrine.schema import PRIMARY_KEYS as _PK  # noqa: E402
+from vitrine.schema import TEXT_LIMITS as _LIMITS  # noqa: E402
+
+
+def _long(rec: str) -> str:
+    return f"""SELECT arquivo, lote, linha, header[i] AS coluna, {_q.missing_as_null('fields[i]')} AS valor
+FROM (SELECT *, unnest(generate_series(1, len(header))) AS i FROM {rec})"""
+
+
+CSV_SCAN_SQL = _STAR + f"{_long('cli_rec')}\nUNION ALL\n{_long('prd_rec')}\nUNION ALL\n{_long('ven_rec')}"
+
+CSV_SCAN_HEADER_OFFSET_SQL = _STAR + _long("loj_rec")
+
+UNION_BY_NAME_SQL = _STAR + f"""
+SELECT arquivo, lote, linha, {_q.field('Data Venda')} AS data_venda, {_q.field('Id Cliente')} AS id_cliente,
+       {_q.field('Id Produto')} AS id_produto, {_q.field('Id Loja')} AS id_loja,
+       {_q.field('Qtd. Vendida')} AS qtd_vendida, {_q.field('Qtd. Devolvida')} AS qtd_devolvida,
+       {_q.field('Preco Unitario')} AS preco_unitario
+FROM ven_rec"""
+
+PROJECT_RENAME_SQL = _STAR + f"""
+SELECT arquivo, linha, {_q.field('Id Produto')} AS id_produto, {_q.field('Nome Produto')} AS nome_produto,
+       {_q.field('Categoria')} AS categoria, {_q.field('Marca')} AS marca,
+       {_q.field('Preço Unit.')} AS preco_unitario, {_q.field('Custo Unit.')} AS custo_unitario
+FROM prd_rec"""
+
+NORMALIZE_HEADERS_SQL = _STAR + """
+SELECT arquivo, CAST(i AS INTEGER) AS posicao, names[i] AS coluna
+FROM (SELECT *, unnest(generate_series(1, len(names))) AS i FROM loj_hdr)"""
+
+OPTIONAL_COLUMN_FALLBACK_SQL = _STAR + """
+SELECT arquivo, CASE WHEN list_contains(names, 'Cidade') THEN 'Cidade' ELSE 'Localidade' END AS coluna_cidade,
+       list_contains(names, 'Estado') AS tem_estado, list_contains(names, 'Pais') AS tem_pais
+FROM loj_hdr"""
+
+DROP_REPEATED_HEADERS_SQL = _STAR + f"""
+SELECT arquivo, linha FROM loj_rec WHERE {_q.strip(_q.field('Id Loja', 'names'))} = 'Id Loja'"""
+
+DROP_NULL_KEYS_SQL = _STAR + """
+SELECT 'clientes' AS entrada, COUNT(*) AS registros, COUNT(*) FILTER (WHERE id_cliente IS NULL) AS sem_chave FROM cli_typed
+UNION ALL SELECT 'produtos', COUNT(*), COUNT(*) FILTER (WHERE id_produto IS NULL) FROM prd_typed
+UNION ALL SELECT 'lojas', COUNT(*), COUNT(*) FILTER (WHERE id_loja IS NULL) FROM loj_typed
+UNION ALL SELECT 'vendas', COUNT(*), COUNT(*) FILTER (WHERE data_venda IS NULL) FROM ven_typed"""
+
+COERCE_ID_COLUMNS_SQL = _STAR + "SELECT arquivo, linha, id_cliente, id_produto, id_loja FROM ven_typed"
+COERCE_QUANTITY_COLUMNS_SQL = _STAR + "SELECT arquivo, linha, qtd_vendida, qtd_devolvida FROM ven_typed"
+COERCE_DATE_COLUMNS_SQL = _STAR + "SELECT arquivo, linha, data_venda FROM ven_typed"
+DATE_KEY_SQL = _STAR + """
+SELECT arquivo, linha, CAST(year(data_venda) * 10000 + month(data_venda) * 100 + day(data_venda) AS INTEGER) AS sk_tempo
+FROM ven_typed"""
+
+CLEAN_MONEY_COLUMNS_SQL = _STAR + "SELECT arquivo, linha, preco_unitario, custo_unitario FROM prd_typed"
+STANDARDIZE_GENDER_SQL = _STAR + "SELECT arquivo, linha, genero FROM cli_typed"
+FILL_TEXT_DEFAULTS_SQL = _STAR + "SELECT arquivo, linha, cidade, estado, pais FROM loj_typed"
+COMPOSE_STORE_LABEL_SQL = _STAR + """
+SELECT arquivo, linha, id_loja, 'Loja ' || CAST(id_loja AS VARCHAR) || ' - ' || cidade AS nome_loja
+FROM loj_typed WHERE id_loja IS NOT NULL"""
+
+CALENDAR_ATTRIBUTES_SQL = _STAR + f"""
+SELECT {_q.calendar_select('data')}
+FROM (SELECT CAST(unnest(generate_series(min(data_venda), max(data_venda), INTERVAL 1 DAY)) AS DATE) AS data
+      FROM ven_typed HAVING min(data_venda) IS NOT NULL)"""
+
+DEDUP_KEEP_FIRST_SQL = _STAR + """
+SELECT id_cliente, arg_min(arquivo, (lote, arquivo, linha)) AS arquivo, arg_min(linha, (lote, arquivo, linha)) AS linha,
+       COUNT(*) AS registros
+FROM cli_typed WHERE id_cliente IS NOT NULL GROUP BY id_cliente HAVING COUNT(*) > 1"""
+
+DENSE_SURROGATE_KEY_SQL = _STAR + """
+SELECT arquivo, linha, CAST(row_number() OVER (ORDER BY lote, arquivo, linha) AS BIGINT) AS numero FROM ven_rec"""
+
+SURROGATE_KEY_LOOKUP_SQL = _STAR + "SELECT arquivo, linha, sk_cliente, sk_produto, sk_loja FROM ven_resolved"
+
+COST_LOOKUP_SQL = _STAR + """
+SELECT arquivo, linha, COALESCE(custo_dim, CAST(0 AS DECIMAL(15,2))) AS custo_unitario FROM ven_resolved"""
+
+SALES_MEASURES_SQL = _STAR + """
+SELECT arquivo, linha, qtd_vendida - qtd_devolvida AS qtd_liquida,
+       CAST(qtd_vendida * preco_unitario AS DECIMAL(15,2)) AS receita_bruta,
+       CAST(qtd_devolvida * preco_unitario AS DECIMAL(15,2)) AS valor_devolvido,
+       CAST((qtd_vendida - qtd_devolvida) * preco_unitario AS DECIMAL(15,2)) AS receita_liquida,
+       CAST((qtd_vendida - qtd_devolvida) * c AS DECIMAL(15,2)) AS custo_total,
+       CAST((qtd_vendida - qtd_devolvida) * (preco_unitario - c) AS DECIMAL(15,2)) AS lucro_bruto
+FROM (SELECT *, COALESCE(custo_dim, CAST(0 AS DECIMAL(15,2))) AS c FROM ven_resolved)"""
+
+BUILD_DIM_LOCATION_SQL = _STAR + """
+SELECT CAST(row_number() OVER (ORDER BY sk) AS INTEGER) AS sk_localizacao, p.cidade, p.estado, s.sigla AS sigla_estado, p.pais
+FROM (SELECT cidade, estado, min(sk_loja) AS sk, arg_min(pais, sk_loja) AS pais FROM dim_loja GROUP BY cidade, estado) p
+LEFT JOIN siglas_estado s ON s.estado = p.estado"""
+
+SALES_STAR_VIEW_SQL = _STAR + """
+SELECT f.sk_venda, t.data, t.ano, t.mes, c.id_cliente, c.nome_cliente, p.id_produto, p.nome_produto, p.categoria,
+       s.id_loja, s.nome_loja, s.estado, f.qtd_vendida, f.qtd_devolvida, f.receita_liquida, f.lucro_bruto
+FROM fato_vendas f
+JOIN dim_tempo t ON f.sk_tempo = t.sk_tempo
+JOIN dim_cliente c ON f.sk_cliente = c.sk_cliente
+JOIN dim_produto p ON f.sk_produto = p.sk_produto
+JOIN dim_loja s ON f.sk_loja = s.sk_loja"""
+
+TABLE_ROW_COUNTS_SQL = _STAR + """
+SELECT 'dim_cliente' AS tabela, COUNT(*) AS linhas FROM dim_cliente
+UNION ALL SELECT 'dim_produto', COUNT(*) FROM dim_produto
+UNION ALL SELECT 'dim_loja', COUNT(*) FROM dim_loja
+UNION ALL SELECT 'dim_tempo', COUNT(*) FROM dim_tempo
+UNION ALL SELECT 'fato_vendas', COUNT(*) FROM fato_vendas"""
+
+CHECK_MEASURE_VALUES_SQL = _STAR + """
+SELECT 'valores_medidas' AS checagem, COUNT(*) FILTER (WHERE receita_bruta < 0 OR receita_liquida < 0 OR lucro_bruto IS NULL) AS violacoes,
+       COUNT(*) FILTER (WHERE receita_bruta < 0 OR receita_liquida < 0 OR lucro_bruto IS NULL) = 0 AS aprovado
+FROM fato_vendas"""
+
+CHECK_NULL_KEYS_SQL = _STAR + """
+SELECT 'chaves_nulas' AS checagem, COUNT(*) FILTER (WHERE sk_cliente IS NULL OR sk_produto IS NULL OR sk_loja IS NULL OR sk_tempo IS NULL) AS violacoes,
+       COUNT(*) FILTER (WHERE sk_cliente IS NULL OR sk_produto IS NULL OR sk_loja IS NULL OR sk_tempo IS NULL) = 0 AS aprovado
+FROM fato_vendas"""
+
+CHECK_NEGATIVE_INPUTS_SQL = _STAR + """
+SELECT 'entradas_negativas' AS checagem, COUNT(*) FILTER (WHERE preco_unitario < 0 OR qtd_vendida < 0) AS violacoes,
+       COUNT(*) FILTER (WHERE preco_unitario < 0 OR qtd_vendida < 0) = 0 AS aprovado
+FROM fato_vendas"""
+
+CHECK_MIN_VOLUME_SQL = _STAR + """
+SELECT COUNT(*) AS linhas, CAST(1145000 AS BIGINT) AS minimo, COUNT(*) >= 1145000 AS aprovado FROM fato_vendas"""
+
+_FK = {"dim_cliente": "sk_cliente", "dim_produto": "sk_produto", "dim_loja": "sk_loja", "dim_tempo": "sk_tempo"}
+
+CHECK_FOREIGN_KEYS_SQL = _STAR + "\nUNION ALL\n".join(
+    f"""SELECT '{d}' AS dimensao, COUNT(*) FILTER (WHERE d.{k} IS NULL) AS orfaos, COUNT(*) FILTER (WHERE d.{k} IS NULL) = 0 AS aprovado
+FROM fato_vendas f LEFT JOIN {d} d ON f.{k} = d.{k}"""
+    for d, k in _FK.items()
+)
+
+_MATCHES = _STAR + """,
+casamentos AS (
+  SELECT f.sk_venda, c.sk_cliente IS NOT NULL AS tem_cliente, p.sk_produto IS NOT NULL AS tem_produto,
+         s.sk_loja IS NOT NULL AS tem_loja, t.sk_tempo IS NOT NULL AS tem_tempo
+  FROM fato_vendas f
+  LEFT JOIN dim_cliente c ON f.sk_cliente = c.sk_cliente
+  LEFT JOIN dim_produto p ON f.sk_produto = p.sk_produto
+  LEFT JOIN dim_loja s ON f.sk_loja = s.sk_loja
+  LEFT JOIN dim_tempo t ON f.sk_tempo = t.sk_tempo
+)
+"""
+
+MULTI_LEFT_JOIN_SQL = _MATCHES + "SELECT * FROM casamentos WHERE NOT (tem_cliente AND tem_produto AND tem_loja AND tem_tempo)"
+
+CHECK_ANY_ORPHAN_SQL = _MATCHES + """
+SELECT 'orfaos_qualquer' AS checagem, COUNT(*) FILTER (WHERE NOT (tem_cliente AND tem_produto AND tem_loja AND tem_tempo)) AS violacoes,
+       COUNT(*) FILTER (WHERE NOT (tem_cliente AND tem_produto AND tem_loja AND tem_tempo)) = 0 AS aprovado
+FROM casamentos"""
+
+ORPHAN_ANTI_JOIN_SQL = _MATCHES + """
+SELECT sk_venda, 'dim_cliente' AS dimensao FROM casamentos WHERE NOT tem_cliente
+UNION ALL SELECT sk_venda, 'dim_produto' FROM casamentos WHERE NOT tem_produto
+UNION ALL SELECT sk_venda, 'dim_loja' FROM casamentos WHERE NOT tem_loja
+UNION ALL SELECT sk_venda, 'dim_tempo' FROM casamentos WHERE NOT tem_tempo"""
+
+
+def _unique_key_rows() -> str:
+    parts = []
+    for t in ("dim_cliente", "dim_produto", "dim_tempo", "dim_loja", "fato_vendas"):
+        for c in [_PK[t]] + ([_NK[t]] if t in _NK else []):
+            parts.append(
+                f"SELECT '{t}' AS tabela, '{c}' AS coluna, COUNT(*) AS duplicados, COUNT(*) = 0 AS aprovado "
+                f"FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_KEYS_SQL = _STAR + _unique_key_rows()
+
+
+def _per_column_rows(kind: str) -> str:
+    parts = []
+    for t in TABLES:
+        for pos, f in enumerate(MART_SCHEMAS[t].fields, start=1):
+            if kind == "constraints":
+                none = "COUNT(*) FILTER (WHERE false)"
+                nulls = none if f.nullable else f"COUNT(*) FILTER (WHERE {f.name} IS NULL)"
+                lim = _LIMITS.get(f.name)
+                longs = none if lim is None else f"COUNT(*) FILTER (WHERE length({f.name}) > {lim})"
+                parts.append(
+                    f"SELECT '{t}' AS tabela, '{f.name}' AS coluna, CAST({nulls} AS BIGINT) AS nulos, "
+                    f"CAST({longs} AS BIGINT) AS longos, ({nulls}) + ({longs}) = 0 AS aprovado FROM {t}"
+                )
+            else:
+                parts.append(
+                    f"SELECT '{t}' AS tabela, CAST({pos} AS INTEGER) AS posicao, '{f.name}' AS coluna, "
+                    f"'{type_name(f.dataType)}' AS tipo, COUNT({f.name}) AS preenchidos, COUNT(*) AS linhas FROM {t}"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_COLUMN_CONSTRAINTS_SQL = _STAR + _per_column_rows("constraints")
+TABLE_PROFILE_SQL = _STAR + _per_column_rows("profile")
+
+CONFORM_TO_SCHEMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tabela, CAST({pos} AS INTEGER) AS posicao, '{f.name}' AS coluna, '{type_name(f.dataType)}' AS tipo, "
+    f"{str(f.nullable).lower()} AS anulavel"
+    for t in TABLES
+    for pos, f in enumerate(MART_SCHEMAS[t].fields, start=1)
+)
+
+MART_VALIDATION_REPORT_SQL = _STAR + """,
+contagens AS (
+  SELECT 'dim_cliente' AS t, COUNT(*) AS n FROM dim_cliente UNION ALL SELECT 'dim_produto', COUNT(*) FROM dim_produto
+  UNION ALL SELECT 'dim_loja', COUNT(*) FROM dim_loja UNION ALL SELECT 'dim_tempo', COUNT(*) FROM dim_tempo
+  UNION ALL SELECT 'fato_vendas', COUNT(*) FROM fato_vendas
+)
+SELECT 'contagem_' || t AS checagem, n AS linhas, CAST(0 AS BIGINT) AS violacoes, true AS aprovado FROM contagens
+UNION ALL
+SELECT 'valores_medidas', CAST(NULL AS BIGINT), COUNT(*) FILTER (WHERE receita_bruta < 0 OR receita_liquida < 0 OR lucro_bruto IS NULL),
+       COUNT(*) FILTER (WHERE receita_bruta < 0 OR receita_liquida < 0 OR lucro_bruto IS NULL) = 0 FROM fato_vendas
+""" + "".join(
+    f"""UNION ALL
+SELECT 'orfaos_{d}', CAST(NULL AS BIGINT), COUNT(*) FILTER (WHERE d.{k} IS NULL), COUNT(*) FILTER (WHERE d.{k} IS NULL) = 0
+FROM fato_vendas f LEFT JOIN {d} d ON f.{k} = d.{k}
+"""
+    for d, k in _FK.items()
+)
+
+TABLE_PREVIEW_SQL = _STAR + """
+SELECT sk_produto, id_produto, nome_produto, categoria, preco_unitario FROM dim_produto ORDER BY sk_produto LIMIT 20"""
+
+PRODUCT_ABC_CURVE_SQL = _STAR + f""",
+por_produto AS (
+  SELECT p.id_produto, p.nome_produto, CAST(SUM(f.receita_liquida) AS DECIMAL(25,2)) AS receita_liquida
+  FROM fato_vendas f JOIN dim_produto p ON f.sk_produto = p.sk_produto
+  GROUP BY p.id_produto, p.nome_produto
+),
+curva AS (
+  SELECT *, row_number() OVER (ORDER BY receita_liquida DESC, id_produto) AS posicao,
+         SUM(receita_liquida) OVER (ORDER BY receita_liquida DESC, id_produto ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS acum,
+         SUM(receita_liquida) OVER () AS total
+  FROM por_produto
+)
+SELECT id_produto, nome_produto, receita_liquida, CAST(posicao AS BIGINT) AS posicao,
+       CASE WHEN total > 0 THEN {_q.pct('acum', 'total')} END AS participacao_acumulada_pct,
+       CASE WHEN total <= 0 THEN NULL WHEN acum * 100 <= total * 80 THEN 'A' WHEN acum * 100 <= total * 95 THEN 'B' ELSE 'C' END AS classe
+FROM curva"""
+
+LATE_SALES_BY_BATCH_SQL = _STAR + """
+SELECT o.lote, t.ano, t.mes, COUNT(*) AS linhas_atrasadas, CAST(SUM(f.receita_liquida) AS DECIMAL(25,2)) AS receita_liquida
+FROM fato_vendas f JOIN fato_origem o ON f.sk_venda = o.sk_venda JOIN dim_tempo t ON f.sk_tempo = t.sk_tempo
+WHERE t.ano < TRY_CAST(regexp_extract(o.arquivo, 'vendas_(\\d{4})_', 1) AS INTEGER)
+GROUP BY o.lote, t.ano, t.mes"""
+
+LOAD_AUDIT_SQL = _STAR + """
+SELECT l.arquivo, l.lote, l.linhas_fisicas, COALESCE(r.registros, 0) AS registros, COALESCE(o.fato, 0) AS fato,
+       COALESCE(j.rej_cliente, 0) AS rej_cliente, COALESCE(j.rej_produto, 0) AS rej_produto,
+       COALESCE(j.rej_loja, 0) AS rej_loja, COALESCE(j.rej_data, 0) AS rej_data
+FROM (SELECT arquivo, lote, COUNT(*) AS linhas_fisicas FROM base_vendas GROUP BY arquivo, lote) l
+LEFT JOIN (SELECT arquivo, COUNT(*) AS registros FROM ven_rec GROUP BY arquivo) r ON l.arquivo = r.arquivo
+LEFT JOIN (SELECT arquivo, COUNT(*) AS fato FROM fato_origem GROUP BY arquivo) o ON l.arquivo = o.arquivo
+LEFT JOIN (SELECT arquivo, COUNT(*) FILTER (WHERE motivo = 'cliente') AS rej_cliente,
+                  COUNT(*) FILTER (WHERE motivo = 'produto') AS rej_produto,
+                  COUNT(*) FILTER (WHERE motivo = 'loja') AS rej_loja,
+                  COUNT(*) FILTER (WHERE motivo = 'data') AS rej_data
+           FROM rejeitos GROUP BY arquivo) j ON l.arquivo = j.arquivo"""
+
+REVENUE_RECONCILIATION_SQL = _STAR + """,
+registros AS (
+  SELECT year(data_venda) AS ano, COUNT(*) AS vendas_lidas, COUNT(*) FILTER (WHERE motivo IS NOT NULL) AS vendas_rejeitadas
+  FROM ven_resolved GROUP BY 1
+),
+fatos AS (SELECT CAST(sk_tempo // 10000 AS INTEGER) AS ano, COUNT(*) AS linhas_fato, SUM(receita_liquida) AS receita FROM fato_vendas GROUP BY 1)
+SELECT CAST(r.ano AS INTEGER) AS ano, r.vendas_lidas, r.vendas_rejeitadas, COALESCE(f.linhas_fato, 0) AS linhas_fato,
+       CAST(f.receita AS DECIMAL(25,2)) AS receita_mensal, CAST(f.receita AS DECIMAL(25,2)) AS receita_anual,
+       CAST(f.receita AS DECIMAL(25,2)) AS receita_acumulada,
+       r.vendas_lidas = r.vendas_rejeitadas + COALESCE(f.linhas_fato, 0) AS confere
+FROM registros r LEFT JOIN fatos f ON r.ano = f.ano"""
+
+IGNORED_DIMENSION_UPDATES_SQL = _STAR + """
+SELECT 'dim_cliente' AS dimensao, t.id_cliente AS id_natural, t.arquivo, t.linha
+FROM cli_typed t JOIN dim_cliente d ON t.id_cliente = d.id_cliente
+WHERE t.nome_cliente IS DISTINCT FROM d.nome_cliente OR t.genero IS DISTINCT FROM d.genero
+   OR t.data_nascimento IS DISTINCT FROM d.data_nascimento
+UNION ALL
+SELECT 'dim_produto', t.id_produto, t.arquivo, t.linha
+FROM prd_typed t JOIN dim_produto d ON t.id_produto = d.id_produto
+WHERE t.nome_produto IS DISTINCT FROM d.nome_produto OR t.categoria IS DISTINCT FROM d.categoria
+   OR t.marca IS DISTINCT FROM d.marca OR t.preco_unitario IS DISTINCT FROM d.preco_unitario
+   OR t.custo_unitario IS DISTINCT FROM d.custo_unitario
+UNION ALL
+SELECT 'dim_loja', t.id_loja, t.arquivo, t.linha
+FROM loj_typed t JOIN dim_loja d ON t.id_loja = d.id_loja
+WHERE t.cidade IS DISTINCT FROM d.cidade OR t.estado IS DISTINCT FROM d.estado OR t.pais IS DISTINCT FROM d.pais"""
+
+MART_FULL_LOAD_SQL = _STAR + """
+SELECT 'clientes_lidos' AS etapa, COUNT(*) AS linhas FROM cli_rec
+UNION ALL SELECT 'produtos_lidos', COUNT(*) FROM prd_rec
+UNION ALL SELECT 'lojas_lidas', COUNT(*) FROM loj_rec
+UNION ALL SELECT 'vendas_lidas', COUNT(*) FROM ven_rec
+UNION ALL SELECT 'dim_cliente', COUNT(*) FROM dim_cliente
+UNION ALL SELECT 'dim_produto', COUNT(*) FROM dim_produto
+UNION ALL SELECT 'dim_loja', COUNT(*) FROM dim_loja
+UNION ALL SELECT 'dim_tempo', COUNT(*) FROM dim_tempo
+UNION ALL SELECT 'fato_vendas', COUNT(*) FROM fato_vendas
+UNION ALL SELECT 'vendas_rejeitadas', COUNT(*) FROM rejeitos"""
+
+MART_FULL_REFRESH_SQL = TABLE_ROW_COUNTS_SQL
+
+FACT_CLUSTERED_WRITE_SQL = _STAR + "SELECT CAST(sk_tempo // 10000 AS INTEGER) AS ano, * FROM fato_vendas"
+
+DIM_INSERT_IF_ABSENT_SQL = _STAR + """,
+guardados AS (
+  SELECT id_cliente, row_number() OVER (ORDER BY lote, arquivo, linha) AS sk
+  FROM (SELECT * FROM cli_typed WHERE lote = 1 AND id_cliente IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY id_cliente ORDER BY lote, arquivo, linha) = 1)
+),
+novos AS (
+  SELECT * FROM cli_typed WHERE lote = 2 AND id_cliente IS NOT NULL AND id_cliente NOT IN (SELECT id_cliente FROM guardados)
+  QUALIFY row_number() OVER (PARTITION BY id_cliente ORDER BY lote, arquivo, linha) = 1
+)
+SELECT CAST((SELECT COALESCE(max(sk), 0) FROM guardados) + row_number() OVER (ORDER BY lote, arquivo, linha) AS INTEGER) AS sk_cliente,
+       id_cliente, nome_cliente, genero, data_nascimento
+FROM novos"""
+
+# Batch-by-batch loading: a sale of batch k resolves against the dimension
+# members first listed in batches 1..k; keys are those of the full load.
+_BY_BATCH = _STAR + """,
+ven_by_batch AS (
+  SELECT v.*, c.sk_cliente, p.sk_produto, p.custo_unitario AS custo_dim, s.sk_loja,
+         CASE WHEN c.sk_cliente IS NULL THEN 'cliente' WHEN p.sk_produto IS NULL THEN 'produto'
+              WHEN s.sk_loja IS NULL THEN 'loja' WHEN v.data_venda IS NULL THEN 'data' END AS motivo
+  FROM ven_typed v
+  LEFT JOIN (SELECT d.*, f.lote AS desde FROM dim_cliente d JOIN cli_first f USING (id_cliente)) c
+         ON v.id_cliente = c.id_cliente AND c.desde <= v.lote
+  LEFT JOIN (SELECT d.*, f.lote AS desde FROM dim_produto d JOIN prd_first f USING (id_produto)) p
+         ON v.id_produto = p.id_produto AND p.desde <= v.lote
+  LEFT JOIN (SELECT d.*, f.lote AS desde FROM dim_loja d JOIN loj_first f USING (id_loja)) s
+         ON v.id_loja = s.id_loja AND s.desde <= v.lote
+),
+fato_por_lote AS (
+  SELECT CAST(row_number() OVER (ORDER BY lote, arquivo, linha) AS BIGINT) AS sk_venda, lote,
+         sk_cliente, sk_produto, sk_loja,
+         CAST(year(data_venda) * 10000 + month(data_venda) * 100 + day(data_venda) AS INTEGER) AS sk_tempo,
+         qtd_vendida, qtd_devolvida, qtd_vendida - qtd_devolvida AS qtd_liquida, preco_unitario,
+         COALESCE(custo_dim, CAST(0 AS DECIMAL(15,2))) AS custo_unitario
+  FROM ven_by_batch WHERE motivo IS NULL
+)
+"""
+
+FACT_APPEND_SQL = _BY_BATCH + """
+SELECT sk_venda, sk_cliente, sk_produto, sk_loja, sk_tempo, qtd_vendida, qtd_devolvida, qtd_liquida,
+       preco_unitario, custo_unitario,
+       CAST(qtd_vendida * preco_unitario AS DECIMAL(15,2)) AS receita_bruta,
+       CAST(qtd_devolvida * preco_unitario AS DECIMAL(15,2)) AS valor_devolvido,
+       CAST(qtd_liquida * preco_unitario AS DECIMAL(15,2)) AS receita_liquida,
+       CAST(qtd_liquida * custo_unitario AS DECIMAL(15,2)) AS custo_total,
+       CAST(qtd_liquida * (preco_unitario - custo_unitario) AS DECIMAL(15,2)) AS lucro_bruto
+FROM fato_por_lote WHERE lote = (SELECT max(lote) FROM base_vendas)"""
+
+MART_APPEND_LOAD_SQL = _BY_BATCH + """,
+ultimo AS (SELECT max(lote) AS k FROM (SELECT lote FROM cadastro_clientes UNION ALL SELECT lote FROM cadastro_produtos
+                                        UNION ALL SELECT lote FROM cadastro_lojas UNION ALL SELECT lote FROM base_vendas))
+SELECT 'dim_cliente' AS tabela, COUNT(*) AS linhas_novas FROM cli_first WHERE lote = (SELECT k FROM ultimo)
+UNION ALL SELECT 'dim_produto', COUNT(*) FROM prd_first WHERE lote = (SELECT k FROM ultimo)
+UNION ALL SELECT 'dim_loja', COUNT(*) FROM loj_first WHERE lote = (SELECT k FROM ultimo)
+UNION ALL SELECT 'dim_tempo', COUNT(*) FROM (
+  SELECT data_venda FROM ven_typed WHERE data_venda IS NOT NULL GROUP BY data_venda HAVING min(lote) = (SELECT k FROM ultimo))
+UNION ALL SELECT 'fato_vendas', COUNT(*) FROM ven_by_batch WHERE motivo IS NULL AND lote = (SELECT k FROM ultimo)
+UNION ALL SELECT 'rejeitos', COUNT(*) FROM ven_by_batch WHERE motivo IS NOT NULL AND lote = (SELECT k FROM ultimo)"""

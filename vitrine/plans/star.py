@@ -380,6 +380,19 @@ fato_vendas AS (
 ),
 rejeitos AS (
   SELECT arquivo, lote, linha, motivo FROM ven_resolved WHERE motivo IS NOT NULL
+),
+fato_origem AS (
+  SELECT CAST(row_number() OVER (ORDER BY lote, arquivo, linha) AS BIGINT) AS sk_venda, lote, arquivo, linha
+  FROM ven_priced
+),
+cli_first AS (
+  SELECT id_cliente, min(lote) AS lote FROM cli_typed WHERE id_cliente IS NOT NULL GROUP BY id_cliente
+),
+prd_first AS (
+  SELECT id_produto, min(lote) AS lote FROM prd_typed WHERE id_produto IS NOT NULL GROUP BY id_produto
+),
+loj_first AS (
+  SELECT id_loja, min(lote) AS lote FROM loj_typed WHERE id_loja IS NOT NULL GROUP BY id_loja
 )
 """
 )
