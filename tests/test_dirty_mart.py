@@ -173,3 +173,23 @@ def test_checks_on_damaged_copy(mart):
     assert pairs == [(3, "dim_cliente"), (3, "dim_produto"), (5, "dim_cliente")]
     flags = sorted(rows(quality.multi_left_join(damaged)))
     assert flags == [(3, False, False, True, True), (5, False, True, True, True)]
+
+
+def test_time_dimension_upgrade(mart):
+    from vitrine.plans.upgrade import upgrade_time_dimension
+
+    current = sorted(rows(mart.dim_tempo))
+    older = mart.dim_tempo.drop("semestre", "nome_trimestre")
+    assert sorted(rows(upgrade_time_dimension(older))) == current
+    assert sorted(rows(upgrade_time_dimension(mart.dim_tempo))) == current
+
+
+def test_location_dimension(spark, mart):
+    from vitrine.plans.location import location_dimension
+
+    codes = spark.createDataFrame([("PE", "Pernambuco", "Brasil")], "sigla string, estado string, pais string")
+    got = sorted(rows(location_dimension(mart.dim_loja, codes)))
+    assert got == [
+        (1, "Recife", "Pernambuco", "PE", "Não Encontrado"),
+        (2, "Não Informado", "Não Informado", None, "Não Encontrado"),
+    ]
