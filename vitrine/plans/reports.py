@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.measures import pct, ratio
-from vitrine.operators.joins import sized_broadcast
 from vitrine.plans.star import Mart
 
 def _count() -> Column:
@@ -26,9 +25,14 @@ def _sum(c: str) -> Column:
 
 
 def star_join(facts: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Inner join of (pre-aggregated) fact rows to a dimension on its surrogate key."""
+    """Inner join of (pre-aggregated) fact rows to a dimension on its surrogate key.
+
+    The fact side holds one row per key after pre-aggregation, so neither side
+    is skewed; the planner broadcasts the dimension when its file statistics
+    are under the broadcast threshold and otherwise shuffles both sides.
+    """
     side = dim.select(key, *[c for c in columns if c != key])
-    return facts.join(sized_broadcast(side), key, "inner")
+    return facts.join(side, key, "inner")
 
 
 def _by_date(fact: DataFrame) -> DataFrame:
