@@ -3,10 +3,10 @@
 :func:`start_sales_ingest` watches a landing folder of sales line tables
 (parquet files with ``arquivo, lote, linha, texto``; each landed file holds
 whole sales files).  Every micro-batch is parsed, resolved against fixed
-dimensions and written by ``foreachBatch`` into an epoch folder of the fact
-and of the rejects.  An epoch that is replayed after a failure overwrites its
-own folder, and the checkpoint records which files each epoch took, so a
-restart neither loses nor repeats a record.
+dimensions and written by ``foreachBatch`` as one epoch of the fact and of the rejects
+(:class:`~vitrine.sinks.epochs.EpochSink`).  The checkpoint records which
+files each epoch took, and a replayed epoch that was already committed
+writes nothing, so a restart neither loses nor repeats a record.
 
 :func:`start_monthly_totals` reads the ingested fact as a stream and keeps
 one state row per month in the checkpointed state store.  There is no
@@ -20,15 +20,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
 from vitrine.functions.measures import pct
 from vitrine.plans.star import fact_sales, resolve_sales, sales_rejects, typed_sales
 from vitrine.schema import MART_SCHEMAS, REJECTS_SCHEMA
+from vitrine.sinks.epochs import EpochSink
 from vitrine.sources.lines import LINE_COLUMNS
 from vitrine.sources.spreadsheets import sales_records
 
 LINE_SCHEMA = "arquivo string, lote int, linha int, texto string"
-EPOCH = "epoca"
 # sk_venda of a streamed row: epoch number in the high bits, position in the low 32.
 EPOCH_SHIFT = 1 << 32
 
@@ -41,10 +42,6 @@ class IngestPaths:
     checkpoint: str
 
 
-def _write_epoch(df: DataFrame, base: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{base}/{EPOCH}={epoch}")
-
-
 def start_sales_ingest(
     spark: SparkSession,
     paths: IngestPaths,
@@ -70,8 +67,8 @@ def start_sales_ingest(
             typed = typed_sales(sales_records(batch))
             resolved = resolve_sales(typed, customers, products, stores)
             fact = fact_sales(resolved, first_key=(epoch + 1) * EPOCH_SHIFT)
-            _write_epoch(fact, paths.fact, epoch)
-            _write_epoch(sales_rejects(resolved), paths.rejects, epoch)
+            EpochSink(spark, paths.fact).write(fact, epoch)
+            EpochSink(spark, paths.rejects).write(sales_rejects(resolved), epoch)
         finally:
             batch.unpersist()
 
@@ -82,20 +79,24 @@ def start_sales_ingest(
 
 def read_ingested(spark: SparkSession, paths: IngestPaths) -> tuple[DataFrame, DataFrame]:
     """The fact rows and rejects ingested so far (without the epoch column)."""
-    fact_cols = [f.name for f in MART_SCHEMAS["fato_vendas"].fields]
-    rej_cols = [f.name for f in REJECTS_SCHEMA.fields]
-    fact = spark.read.schema(MART_SCHEMAS["fato_vendas"]).parquet(paths.fact).select(*fact_cols)
-    rejects = spark.read.schema(REJECTS_SCHEMA).parquet(paths.rejects).select(*rej_cols)
+    fact = EpochSink(spark, paths.fact).read(MART_SCHEMAS["fato_vendas"])
+    rejects = EpochSink(spark, paths.rejects).read(REJECTS_SCHEMA)
     return fact, rejects
 
 
 def start_monthly_totals(spark: SparkSession, fact_path: str, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep monthly totals of the streamed fact up to date in ``out_path``.
 
-    Each epoch writes the complete, current table into its own folder; the
-    newest folder is the answer (see :func:`read_monthly_totals`).
+    The source is every committed epoch folder of the ingested fact.  Each
+    epoch writes the complete, current table; the newest committed epoch is
+    the answer (see :func:`read_monthly_totals`).
     """
-    fact = spark.readStream.schema(MART_SCHEMAS["fato_vendas"]).parquet(fact_path)
+    fact = (
+        spark.readStream.schema(MART_SCHEMAS["fato_vendas"])
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .parquet(fact_path)
+    )
     month = fact.select(
         F.floor(F.col("sk_tempo") / 10000).cast("int").alias("ano"),
         (F.floor(F.col("sk_tempo") / 100) % 100).cast("int").alias("mes"),
@@ -126,15 +127,29 @@ def start_monthly_totals(spark: SparkSession, fact_path: str, out_path: str, che
             "lucro_bruto",
             pct(F.col("lucro_bruto"), F.col("receita_liquida")).alias("margem_lucro_pct"),
         )
-        _write_epoch(out, out_path, epoch)
+        EpochSink(spark, out_path).write(out, epoch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+_TOTAL = DecimalType(25, 2)
+MONTHLY_SCHEMA = StructType(
+    [
+        StructField("ano", IntegerType()),
+        StructField("mes", IntegerType()),
+        StructField("total_pedidos", LongType()),
+        StructField("volume_pecas", LongType()),
+        StructField("receita_bruta", _TOTAL),
+        StructField("total_devolucoes", _TOTAL),
+        StructField("receita_liquida", _TOTAL),
+        StructField("lucro_bruto", _TOTAL),
+        StructField("margem_lucro_pct", DecimalType(38, 2)),
+    ]
+)
+
+
 def read_monthly_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest complete monthly table written by :func:`start_monthly_totals`."""
-    df = spark.read.parquet(out_path)
-    newest = df.agg(F.max(EPOCH)).first()[0]
-    return df.filter(F.col(EPOCH) == newest).drop(EPOCH).orderBy("ano", "mes")
+    return EpochSink(spark, out_path).read_latest(MONTHLY_SCHEMA).orderBy("ano", "mes")
