@@ -87,17 +87,26 @@ def check_foreign_keys(mart: Mart) -> DataFrame:
 def dimension_matches(mart: Mart) -> DataFrame:
     """Every fact row's ``sk_venda`` with a match flag per dimension.
 
-    The fact is joined only to each dimension's orphan keys, a set that is
-    empty on a sound mart; the join helper broadcasts it when it is small.
+    The distinct orphan keys of all four dimensions are counted in one job.
+    A dimension without orphan keys needs no join (its flag is just "key not
+    null"); otherwise the fact is joined to that dimension's orphan keys,
+    which the join helper broadcasts when they are few.
     """
     f = mart.fato_vendas.select("sk_venda", *FACT_KEYS.values())
+    orphans = {d: orphan_keys(mart, d).filter(F.col(k).isNotNull()).select(k) for d, k in FACT_KEYS.items()}
+    counts = _union(
+        [o.agg(F.count(F.lit(1)).alias("n")).select(F.lit(d).alias("d"), "n") for d, o in orphans.items()]
+    ).collect()
+    with_orphans = {r["d"] for r in counts if r["n"] > 0}
     flags = []
     for dim, key in FACT_KEYS.items():
+        name = "tem_" + dim.removeprefix("dim_")
+        if dim not in with_orphans:
+            flags.append(F.col(key).isNotNull().alias(name))
+            continue
         miss = f"__miss_{dim}"
-        o = orphan_keys(mart, dim).filter(F.col(key).isNotNull()).select(key, F.lit(True).alias(miss))
-        f = lookup(f, o, key, key, [miss])
-        flag = F.col(key).isNotNull() & F.col(miss).isNull()
-        flags.append(flag.alias("tem_" + dim.removeprefix("dim_")))
+        f = lookup(f, orphans[dim].withColumn(miss, F.lit(True)), key, key, [miss])
+        flags.append((F.col(key).isNotNull() & F.col(miss).isNull()).alias(name))
     return f.select("sk_venda", *flags)
 
 
