@@ -70,34 +70,48 @@ def check_min_volume(mart: Mart, minimo: int = DEFAULT_MIN_ROWS) -> DataFrame:
 def orphan_keys(mart: Mart, dim: str) -> DataFrame:
     """Distinct fact keys (null included) with no row in ``dim``, and their fact row counts."""
     key = FACT_KEYS[dim]
-    keys = mart.fato_vendas.groupBy(key).agg(F.count(F.lit(1)).alias("linhas"))
-    stored = getattr(mart, dim).select(key).filter(F.col(key).isNotNull()).distinct()
-    return keys.join(stored, key, "left_anti")
+    return orphan_key_counts(mart).filter(F.col("dimensao") == dim).select(F.col("chave").alias(key), "linhas")
+
+
+def orphan_key_counts(mart: Mart) -> DataFrame:
+    """``dimensao, chave, linhas`` for every fact key that finds no dimension row.
+
+    One scan of the fact: each row contributes its four (dimension, key)
+    pairs, which are counted map-side, then anti-joined once against the
+    union of the four dimensions' keys.  A null key is always an orphan.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimensao"), F.col(k).alias("chave")) for d, k in FACT_KEYS.items()]))
+    keys = (
+        mart.fato_vendas.select(pairs.alias("p"))
+        .select("p.dimensao", "p.chave")
+        .groupBy("dimensao", "chave")
+        .agg(F.count(F.lit(1)).alias("linhas"))
+    )
+    stored = _union(
+        [getattr(mart, d).select(F.lit(d).alias("dimensao"), F.col(k).alias("chave")) for d, k in FACT_KEYS.items()]
+    ).filter(F.col("chave").isNotNull())
+    return keys.join(stored.distinct(), ["dimensao", "chave"], "left_anti")
 
 
 def check_foreign_keys(mart: Mart) -> DataFrame:
     """Orphan count of the fact against each dimension (a null key is an orphan)."""
-    rows = []
-    for dim in FACT_KEYS:
-        o = orphan_keys(mart, dim).agg(F.coalesce(F.sum("linhas"), F.lit(0)).cast("bigint").alias("orfaos"))
-        rows.append(o.select(F.lit(dim).alias("dimensao"), "orfaos", (F.col("orfaos") == 0).alias("aprovado")))
-    return _union(rows)
+    per_dim = orphan_key_counts(mart).groupBy("dimensao").agg(F.sum("linhas").alias("orfaos"))
+    names = mart.fato_vendas.sparkSession.createDataFrame([(d,) for d in FACT_KEYS], "dimensao string")
+    orfaos = F.coalesce(F.col("orfaos"), F.lit(0)).cast("bigint")
+    return names.join(per_dim, "dimensao", "left").select("dimensao", orfaos.alias("orfaos"), (orfaos == 0).alias("aprovado"))
 
 
 def dimension_matches(mart: Mart) -> DataFrame:
     """Every fact row's ``sk_venda`` with a match flag per dimension.
 
-    The distinct orphan keys of all four dimensions are counted in one job.
-    A dimension without orphan keys needs no join (its flag is just "key not
-    null"); otherwise the fact is joined to that dimension's orphan keys,
-    which the join helper broadcasts when they are few.
+    Orphan keys of all four dimensions come from one pass
+    (:func:`orphan_key_counts`).  A dimension without orphan keys needs no
+    join (its flag is just "key not null"); otherwise the fact is joined to
+    that dimension's orphan keys, which the join helper broadcasts when few.
     """
     f = mart.fato_vendas.select("sk_venda", *FACT_KEYS.values())
-    orphans = {d: orphan_keys(mart, d).filter(F.col(k).isNotNull()).select(k) for d, k in FACT_KEYS.items()}
-    counts = _union(
-        [o.agg(F.count(F.lit(1)).alias("n")).select(F.lit(d).alias("d"), "n") for d, o in orphans.items()]
-    ).collect()
-    with_orphans = {r["d"] for r in counts if r["n"] > 0}
+    orphans = orphan_key_counts(mart).filter(F.col("chave").isNotNull())
+    with_orphans = {r["dimensao"] for r in orphans.select("dimensao").distinct().collect()}
     flags = []
     for dim, key in FACT_KEYS.items():
         name = "tem_" + dim.removeprefix("dim_")
@@ -105,7 +119,8 @@ def dimension_matches(mart: Mart) -> DataFrame:
             flags.append(F.col(key).isNotNull().alias(name))
             continue
         miss = f"__miss_{dim}"
-        f = lookup(f, orphans[dim].withColumn(miss, F.lit(True)), key, key, [miss])
+        keys = orphans.filter(F.col("dimensao") == dim).select(F.col("chave").alias(key), F.lit(True).alias(miss))
+        f = lookup(f, keys, key, key, [miss])
         flags.append((F.col(key).isNotNull() & F.col(miss).isNull()).alias(name))
     return f.select("sk_venda", *flags)
 
