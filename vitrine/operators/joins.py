@@ -58,6 +58,35 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None, sample: float
     return [r["k"] for r in rows]
 
 
+def hot_keys_of(df: DataFrame, keys: Sequence[str], share: float | None = None, sample: float | None = None) -> dict[str, list]:
+    """:func:`hot_keys` for several columns from one sampled pass over ``df``."""
+    if not keys:
+        return {}
+    spark = df.sparkSession
+    share = share if share is not None else config.get_float(spark, config.HOT_KEY_SHARE)
+    sample = sample if sample is not None else config.get_float(spark, config.HOT_KEY_SAMPLE)
+    picked = df.select(*keys).sample(fraction=sample, seed=17)
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).cast("string").alias("v")) for k in keys]))
+    counts = picked.select(pairs.alias("p")).select("p.c", "p.v").filter(F.col("v").isNotNull()).groupBy("c", "v").count()
+    totals = {r["c"]: r["n"] for r in counts.groupBy("c").agg(F.sum("count").alias("n")).collect()}
+    limit = int(1 / share) + 1
+    wanted = F.lit(False)
+    for k, total in totals.items():
+        wanted = wanted | ((F.col("c") == k) & (F.col("count") >= max(2, int(share * total))))
+    out: dict[str, list] = {k: [] for k in keys}
+    for r in counts.filter(wanted).orderBy(F.col("count").desc(), F.col("v")).collect():
+        if len(out[r["c"]]) < limit:
+            out[r["c"]].append(_from_text(r["v"], df.schema[r["c"]].dataType))
+    return out
+
+
+def _from_text(v: str, dtype):
+    """A key value back from its text form (keys are integers or text)."""
+    from pyspark.sql.types import IntegralType
+
+    return int(v) if isinstance(dtype, IntegralType) else v
+
+
 def lookup(
     probe: DataFrame,
     side: DataFrame,
@@ -65,10 +94,12 @@ def lookup(
     side_key: str,
     columns: Sequence[Column | str],
     max_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Left join ``probe`` to ``side`` (unique ``side_key``), adding ``columns``.
 
     The probe row count never changes; a null or unmatched key gives nulls.
+    ``hot`` may pass the probe's hot keys when they were found already.
     """
     lk = "__lookup_key"
     s = side.select(F.col(side_key).alias(lk), *columns)
@@ -80,7 +111,8 @@ def lookup(
     if fits_broadcast(s, max_rows):
         return attach(probe, F.broadcast(s))
 
-    hot = hot_keys(probe, probe_key)
+    if hot is None:
+        hot = hot_keys(probe, probe_key)
     key = F.col(probe_key)
     nulls = probe.filter(key.isNull()).select(
         *probe.columns, *[F.lit(None).cast(s.schema[c].dataType).alias(c) for c in added]

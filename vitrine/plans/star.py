@@ -29,7 +29,7 @@ from vitrine.functions.cleaning import (
     strip_or_default,
 )
 from vitrine.functions.measures import sales_measures
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import fits_broadcast, hot_keys_of, lookup
 from vitrine.operators.ordering import SOURCE_ORDER, dense_number, first_per_key
 from vitrine.schema import conform
 from vitrine.sources.spreadsheets import (
@@ -144,9 +144,17 @@ def resolve_sales(typed: DataFrame, customers: DataFrame, products: DataFrame, s
     Adds ``sk_cliente, sk_produto, sk_loja, custo_dim`` (null on a miss) and
     ``motivo``: null for a resolved sale, else the first failing test.
     """
-    x = lookup(typed, customers, "id_cliente", "id_cliente", ["sk_cliente"])
-    x = lookup(x, products, "id_produto", "id_produto", ["sk_produto", F.col("custo_unitario").alias("custo_dim")])
-    x = lookup(x, stores, "id_loja", "id_loja", ["sk_loja"])
+    sides = {"id_cliente": customers, "id_produto": products, "id_loja": stores}
+    # Hot keys are needed only for sides too large to broadcast; find them
+    # for all such columns in one sampled pass over the sales.
+    large = [k for k, side in sides.items() if not fits_broadcast(side.select(k))]
+    hot = hot_keys_of(typed, large)
+    x = lookup(typed, customers, "id_cliente", "id_cliente", ["sk_cliente"], hot=hot.get("id_cliente"))
+    x = lookup(
+        x, products, "id_produto", "id_produto", ["sk_produto", F.col("custo_unitario").alias("custo_dim")],
+        hot=hot.get("id_produto"),
+    )
+    x = lookup(x, stores, "id_loja", "id_loja", ["sk_loja"], hot=hot.get("id_loja"))
     motivo = (
         F.when(F.col("sk_cliente").isNull(), F.lit(REJECT_REASONS[0]))
         .when(F.col("sk_produto").isNull(), F.lit(REJECT_REASONS[1]))
