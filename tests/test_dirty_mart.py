@@ -49,7 +49,10 @@ SALES_2024 = """Id Loja,Data Venda,Id Cliente,Id Produto,Qtd. Vendida,Qtd. Devol
 
 
 @pytest.fixture(scope="module")
-def mart(spark):
+def mart(spark, tmp_path_factory):
+    from vitrine.sinks.tables import write_parquet
+
+    folder = tmp_path_factory.mktemp("dirty-mart")
     raw = raw_inputs(
         spark,
         {"clientes_000.csv": (1, CUSTOMERS)},
@@ -57,7 +60,7 @@ def mart(spark):
         {"lojas_000.csv": (1, STORES)},
         {"vendas_2022_000.csv": (1, SALES_2022), "vendas_2024_000.csv": (3, SALES_2024)},
     )
-    return build_mart(raw, keep=lambda name, df: df.cache())
+    return build_mart(raw, keep=lambda name, df: write_parquet(df, f"{folder}/{name}"))
 
 
 def rows(df):
