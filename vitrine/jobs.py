@@ -106,11 +106,19 @@ def mart_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.full_load(spark, raw_inputs(spark, folder), work_path(spark, "full-load"))
 
 
+_APPENDED: dict[tuple[str, str], tuple[str, list]] = {}
+
+
 def _append_all(spark: SparkSession, folder: str) -> tuple[str, list[loads.AppendResult]]:
-    raw = raw_inputs(spark, folder)
-    target = work_path(spark, "append-load")
-    results = [loads.append_load(spark, raw, target, lote) for lote in loads.batch_numbers(raw)]
-    return target, results
+    """Load every batch in order onto an empty mart (once per session and folder)."""
+    key = (spark.sparkContext.applicationId, folder)
+    with _LOCK:
+        if key not in _APPENDED:
+            raw = raw_inputs(spark, folder)
+            target = work_path(spark, "append-load")
+            results = [loads.append_load(spark, raw, target, lote) for lote in loads.batch_numbers(raw)]
+            _APPENDED[key] = (target, results)
+        return _APPENDED[key]
 
 
 def mart_append_load(spark: SparkSession, folder: str) -> DataFrame:
