@@ -85,3 +85,18 @@ def test_append_batches_then_rerun_adds_nothing(spark, work):
     for t in ("dim_cliente", "dim_produto", "dim_loja", "dim_tempo"):
         assert _sorted(getattr(appended, t)) == _sorted(getattr(full, t)), t
     assert r1.counts.filter(F.col("tabela") == "fato_vendas").first()["linhas_novas"] == 1
+
+
+def test_clustered_fact_prunes_years(spark, work):
+    from vitrine.sinks.tables import read_clustered_fact, write_clustered_fact
+
+    raw = _raw(spark)
+    fact = build_mart(raw).fato_vendas
+    path = f"{work}/fato"
+    write_clustered_fact(fact, path)
+    back = read_clustered_fact(spark, path)
+    assert sorted(tuple(r)[1:] for r in back.collect()) == _sorted(fact)
+    one_year = back.filter(F.col("ano") == 2022)
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan
+    assert {r["ano"] for r in one_year.collect()} == {2022}
