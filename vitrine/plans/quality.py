@@ -9,6 +9,7 @@ not one per sale.  Only when orphans exist is the fact itself joined to the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -246,7 +247,10 @@ def validation_report(mart: Mart) -> DataFrame:
 
 
 def gate_failures(mart: Mart) -> list[str]:
-    """Names of failed blocking checks: foreign keys, unique keys, column constraints."""
+    """Names of failed blocking checks: foreign keys, unique keys, column constraints.
+
+    The three checks are independent Spark jobs and run at the same time.
+    """
     fk = check_foreign_keys(mart).filter(~F.col("aprovado")).select(F.concat(F.lit("orfaos_"), F.col("dimensao")).alias("c"))
     uk = check_unique_keys(mart).filter(~F.col("aprovado")).select(
         F.concat(F.lit("duplicados_"), F.col("tabela"), F.lit("."), F.col("coluna")).alias("c")
@@ -254,4 +258,6 @@ def gate_failures(mart: Mart) -> list[str]:
     cc = check_column_constraints(mart).filter(~F.col("aprovado")).select(
         F.concat(F.lit("restricao_"), F.col("tabela"), F.lit("."), F.col("coluna")).alias("c")
     )
-    return [r["c"] for r in fk.unionByName(uk).unionByName(cc).collect()]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        found = list(pool.map(lambda df: [r["c"] for r in df.collect()], [fk, uk, cc]))
+    return [c for part in found for c in part]
