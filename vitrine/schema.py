@@ -1,6 +1,6 @@
 """Stored schema of the mart: table and column names, types and nullability.
 
-These names are the data contract of the published tables.  :func:`conform`
+Readers of the published tables rely on these names and types.  :func:`conform`
 casts built rows to the stored types; decimal casts round half away from
 zero, and with ANSI mode (Spark's default) an overflow fails the job instead
 of storing a wrong value.
