@@ -107,7 +107,9 @@ def test_time(mart):
 
 
 def test_fact(mart):
-    m = lambda *xs: tuple(D(x) for x in xs)
+    def m(*xs):
+        return tuple(D(x) for x in xs)
+
     expected = [
         (1, 1, 1, 1, 20220103, 2, 0, 2) + m("40.50", "25.00", "81.00", "0.00", "81.00", "50.00", "31.00"),
         (2, 1, 1, 1, 20220103, 2, 0, 2) + m("40.50", "25.00", "81.00", "0.00", "81.00", "50.00", "31.00"),

@@ -5,7 +5,6 @@ Register and sales contents are made up for the tests.
 
 from __future__ import annotations
 
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F

@@ -38,7 +38,9 @@ def test_stream_matches_batch(spark, work):
         start_sales_ingest(spark, paths, mart.dim_cliente, mart.dim_produto, mart.dim_loja).awaitTermination()
         start_monthly_totals(spark, paths.fact, f"{work}/mensal", f"{work}/ck2").awaitTermination()
     fact, rejects = read_ingested(spark, paths)
-    strip_key = lambda df: sorted(tuple(r)[1:] for r in df.collect())
+    def strip_key(df):
+        return sorted(tuple(r)[1:] for r in df.collect())
+
     assert strip_key(fact) == strip_key(mart.fato_vendas)
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in mart.rejeitos.collect())
     assert fact.select("sk_venda").distinct().count() == fact.count()

@@ -16,7 +16,7 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.config import checkpoint_dir
@@ -29,10 +29,14 @@ from vitrine.functions.cleaning import (
     parse_quantity,
     standardize_gender,
     store_label,
-    strip,
     strip_or_default,
 )
 from vitrine.functions.measures import sales_measures
+from vitrine.functions import sql_fragments as _q
+from vitrine.plans.star import STAR_SCHEMA_SQL as _STAR
+from vitrine.schema import NATURAL_KEYS as _NK
+from vitrine.schema import PRIMARY_KEYS as _PK
+from vitrine.schema import TEXT_LIMITS as _LIMITS
 from vitrine.operators.joins import lookup
 from vitrine.operators.ordering import SOURCE_ORDER, dense_number
 from vitrine.plans import extras, loads, quality, reports
@@ -563,11 +567,6 @@ def multi_left_join(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB SQL over the raw tables, stating what each job above returns; tests
 # compare the jobs with them.  The star schema CTEs come first.
 
-from vitrine.functions import sql_fragments as _q  # noqa: E402
-from vitrine.plans.star import STAR_SCHEMA_SQL as _STAR  # noqa: E402
-from vitrine.schema import NATURAL_KEYS as _NK  # noqa: E402
-from vitrine.schema import PRIMARY_KEYS as _PK  # noqa: E402
-from vitrine.schema import TEXT_LIMITS as _LIMITS  # noqa: E402
 
 
 def _long(rec: str) -> str:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.measures import pct, ratio
+from vitrine.functions import sql_fragments as _q
+from vitrine.plans.star import STAR_SCHEMA_SQL as _STAR
 from vitrine.plans.star import Mart
 
 def _count() -> Column:
@@ -273,8 +275,6 @@ def table_preview(table: DataFrame, key: str, columns: list[str], n: int) -> Dat
 # Each report as DuckDB SQL over the raw line tables (the star schema CTEs
 # first); tests compare the Spark reports with them.
 
-from vitrine.functions import sql_fragments as _q  # noqa: E402
-from vitrine.plans.star import STAR_SCHEMA_SQL as _STAR  # noqa: E402
 
 _MONTHLY = """,
 mensal AS (

@@ -29,6 +29,7 @@ from vitrine.functions.cleaning import (
     strip_or_default,
 )
 from vitrine.functions.measures import sales_measures
+from vitrine.functions import sql_fragments as _q
 from vitrine.operators.joins import fits_broadcast, hot_keys_of, lookup
 from vitrine.operators.ordering import SOURCE_ORDER, dense_number, first_per_key
 from vitrine.schema import conform
@@ -281,7 +282,6 @@ def build_mart(
 # The same star schema as DuckDB SQL over the raw line tables, stated with
 # plain window functions; tests compare the Spark builders with it.
 
-from vitrine.functions import sql_fragments as _q  # noqa: E402
 
 STAR_SCHEMA_SQL = (
     "WITH "
