@@ -95,11 +95,13 @@ def lookup(
     columns: Sequence[Column | str],
     max_rows: int | None = None,
     hot: list | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Left join ``probe`` to ``side`` (unique ``side_key``), adding ``columns``.
 
     The probe row count never changes; a null or unmatched key gives nulls.
-    ``hot`` may pass the probe's hot keys when they were found already.
+    ``hot`` may pass the probe's hot keys and ``small`` the outcome of
+    :func:`fits_broadcast` for ``side`` when they are known already.
     """
     lk = "__lookup_key"
     s = side.select(F.col(side_key).alias(lk), *columns)
@@ -108,7 +110,9 @@ def lookup(
     def attach(p: DataFrame, t: DataFrame) -> DataFrame:
         return p.join(t, p[probe_key] == t[lk], "left").drop(lk)
 
-    if fits_broadcast(s, max_rows):
+    if small is None:
+        small = fits_broadcast(s, max_rows)
+    if small:
         return attach(probe, F.broadcast(s))
 
     if hot is None:

@@ -148,14 +148,14 @@ def resolve_sales(typed: DataFrame, customers: DataFrame, products: DataFrame, s
     sides = {"id_cliente": customers, "id_produto": products, "id_loja": stores}
     # Hot keys are needed only for sides too large to broadcast; find them
     # for all such columns in one sampled pass over the sales.
-    large = [k for k, side in sides.items() if not fits_broadcast(side.select(k))]
-    hot = hot_keys_of(typed, large)
-    x = lookup(typed, customers, "id_cliente", "id_cliente", ["sk_cliente"], hot=hot.get("id_cliente"))
+    small = {k: fits_broadcast(side.select(k)) for k, side in sides.items()}
+    hot = hot_keys_of(typed, [k for k, fits in small.items() if not fits])
+    x = lookup(typed, customers, "id_cliente", "id_cliente", ["sk_cliente"], hot=hot.get("id_cliente"), small=small["id_cliente"])
     x = lookup(
         x, products, "id_produto", "id_produto", ["sk_produto", F.col("custo_unitario").alias("custo_dim")],
-        hot=hot.get("id_produto"),
+        hot=hot.get("id_produto"), small=small["id_produto"],
     )
-    x = lookup(x, stores, "id_loja", "id_loja", ["sk_loja"], hot=hot.get("id_loja"))
+    x = lookup(x, stores, "id_loja", "id_loja", ["sk_loja"], hot=hot.get("id_loja"), small=small["id_loja"])
     motivo = (
         F.when(F.col("sk_cliente").isNull(), F.lit(REJECT_REASONS[0]))
         .when(F.col("sk_produto").isNull(), F.lit(REJECT_REASONS[1]))
