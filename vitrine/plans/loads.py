@@ -159,16 +159,23 @@ def append_load(spark: SparkSession, raw: RawInputs, target: str, lote: int) ->
     run = store.new_run()
     keep = _writer(spark, store, run)
 
-    new_c = keep("dim_cliente", insert_if_absent(
-        stored.dim_cliente, typed_customers(customer_records(batch.customers)),
-        "id_cliente", "sk_cliente", ["nome_cliente", "genero", "data_nascimento"], "dim_cliente"))
-    new_p = keep("dim_produto", insert_if_absent(
-        stored.dim_produto, typed_products(product_records(batch.products)),
-        "id_produto", "sk_produto", ["nome_produto", "categoria", "marca", "preco_unitario", "custo_unitario"], "dim_produto"))
-    new_s = keep("dim_loja", insert_if_absent(
-        stored.dim_loja, typed_stores(store_records(batch.stores)),
-        "id_loja", "sk_loja", ["nome_loja", "cidade", "estado", "pais"], "dim_loja"))
-    sales = keep("vendas_tipadas", typed_sales(sales_records(batch.sales)))
+    steps = {
+        "dim_cliente": lambda: insert_if_absent(
+            stored.dim_cliente, typed_customers(customer_records(batch.customers)),
+            "id_cliente", "sk_cliente", ["nome_cliente", "genero", "data_nascimento"], "dim_cliente"),
+        "dim_produto": lambda: insert_if_absent(
+            stored.dim_produto, typed_products(product_records(batch.products)),
+            "id_produto", "sk_produto", ["nome_produto", "categoria", "marca", "preco_unitario", "custo_unitario"],
+            "dim_produto"),
+        "dim_loja": lambda: insert_if_absent(
+            stored.dim_loja, typed_stores(store_records(batch.stores)),
+            "id_loja", "sk_loja", ["nome_loja", "cidade", "estado", "pais"], "dim_loja"),
+        "vendas_tipadas": lambda: typed_sales(sales_records(batch.sales)),
+    }
+    # New members of the three registers and the typed sales are independent.
+    with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
+        done = {n: pool.submit(lambda n=n, b=b: keep(n, b())) for n, b in steps.items()}
+        new_c, new_p, new_s, sales = (done[n].result() for n in steps)
     dates = sales.select(F.col("data_venda").alias("data")).filter(F.col("data").isNotNull()).distinct()
     new_t = keep("dim_tempo", calendar_rows(dates).join(stored.dim_tempo.select("sk_tempo"), "sk_tempo", "left_anti"))
 
@@ -177,13 +184,15 @@ def append_load(spark: SparkSession, raw: RawInputs, target: str, lote: int) ->
     stores_ = stored.dim_loja.unionByName(new_s)
     resolved = keep("vendas_resolvidas", resolve_sales(sales, customers, products, stores_))
     numbered = keep("vendas_numeradas", numbered_sales(resolved, first_key=_max_key(stored.fato_vendas, "sk_venda")))
-    new_f = keep("fato_vendas", conform(numbered, "fato_vendas"))
-    new_r = keep("rejeitos", sales_rejects(resolved))
-    new_o = keep("fato_origem", fact_origin(numbered))
-    write_parquet(batch.sales.select("arquivo", "lote").distinct(), store.run_path(run, LOADED_FILES))
-
-    added = Mart(new_c, new_p, new_s, new_t, new_f, new_r, new_o)
-    counts = [(name, df.count()) for name, df in added.tables().items() if name != "fato_origem"]
+    with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
+        fact = pool.submit(keep, "fato_vendas", conform(numbered, "fato_vendas"))
+        rejects = pool.submit(keep, "rejeitos", sales_rejects(resolved))
+        origin = pool.submit(keep, "fato_origem", fact_origin(numbered))
+        files = pool.submit(write_parquet, batch.sales.select("arquivo", "lote").distinct(), store.run_path(run, LOADED_FILES))
+        added = Mart(new_c, new_p, new_s, new_t, fact.result(), rejects.result(), origin.result())
+        files.result()
+        tables = [(n, df) for n, df in added.tables().items() if n != "fato_origem"]
+        counts = list(zip([n for n, _ in tables], pool.map(lambda t: t[1].count(), tables)))
     store.commit([*runs, run])
     result = spark.createDataFrame(counts, "tabela string, linhas_novas bigint")
     return AppendResult(result, added, run)
