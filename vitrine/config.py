@@ -6,6 +6,8 @@ All are ordinary Spark SQL settings, so a job can change them with
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # A dimension (or other lookup side) is broadcast only when its row count is at
@@ -38,16 +40,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Jobs never fall back to a machine-local folder.
+    checkpoint directory).  Only a session with a local master, whose one
+    machine is the whole cluster, gets a fresh temporary folder when none is
+    named; on a cluster the setting is required.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and sc.master.startswith("local"):
+            named = tempfile.mkdtemp(prefix="run-")
+        if named:
+            sc.setCheckpointDir(named)
+            d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return d
