@@ -46,3 +46,18 @@ def test_stream_matches_batch(spark, work):
     assert fact.select("sk_venda").distinct().count() == fact.count()
     got = [tuple(r) for r in read_monthly_totals(spark, f"{work}/mensal").collect()]
     assert got == [tuple(r) for r in reports.monthly_revenue_profit(mart).collect()]
+
+
+def test_epoch_sink_is_exactly_once(spark, work):
+    from vitrine.sinks.epochs import EpochSink
+
+    sink = EpochSink(spark, f"{work}/out")
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    sink.write(first, 0)
+    sink.write(spark.createDataFrame([(9,)], "x int"), 0)
+    # A cut-short attempt stays hidden under a name starting with "_".
+    spark.createDataFrame([(7,)], "x int").write.parquet(f"{work}/out/_attempt-000000000001-cut")
+    sink.write(spark.createDataFrame([(3,)], "x int"), 1)
+    assert sorted(r["x"] for r in sink.read(first.schema).collect()) == [1, 2, 3]
+    assert sorted(r["x"] for r in sink.read_latest(first.schema).collect()) == [3]
+    assert sorted(sink.committed()) == [0, 1]
