@@ -116,10 +116,25 @@ def monthly_customers(mart: Mart) -> DataFrame:
 def monthly_growth_ytd(mart: Mart) -> DataFrame:
     """Monthly net revenue with previous month, growth, year-to-date revenue and margin.
 
-    The previous month is the previous month *with sales* in the same year;
-    each year restarts.  The window runs over one row per month.
+    One pass over the fact: sums per (date, customer), then per (month,
+    customer), then per month, where each remaining customer row counts once
+    for the exact distinct-customer figure.  The previous month is the
+    previous month *with sales* in the same year; each year restarts.  The
+    window runs over one row per month.
     """
-    m = _by_month(mart).join(monthly_customers(mart), ["ano", "mes"], "inner")
+    per = mart.fato_vendas.groupBy("sk_tempo", "sk_cliente").agg(
+        _count().alias("linhas"), _sum("receita_liquida"), _sum("lucro_bruto")
+    )
+    dated = star_join(per, mart.dim_tempo, "sk_tempo", ["ano", "mes"])
+    by_customer = dated.groupBy("ano", "mes", "sk_cliente").agg(
+        F.sum("linhas").alias("linhas"), _sum("receita_liquida"), _sum("lucro_bruto")
+    )
+    m = by_customer.groupBy("ano", "mes").agg(
+        F.sum("linhas").alias("linhas"),
+        _count().alias("clientes_unicos"),
+        F.sum("receita_liquida").cast("decimal(25,2)").alias("receita_liquida"),
+        F.sum("lucro_bruto").cast("decimal(25,2)").alias("lucro_bruto"),
+    )
     year = Window.partitionBy("ano").orderBy("mes")
     prev = F.lag("receita_liquida").over(year)
     ytd = F.sum("receita_liquida").over(year.rowsBetween(Window.unboundedPreceding, Window.currentRow))
