@@ -99,3 +99,13 @@ def test_clustered_fact_prunes_years(spark, work):
     plan = one_year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan
     assert {r["ano"] for r in one_year.collect()} == {2022}
+
+
+def test_store_reads_chosen_years(spark, work):
+    loads.full_load(spark, _raw(spark), work)
+    store = MartStore(spark, work)
+    only_2023 = store.read_fact(years=[2023])
+    assert {r["sk_tempo"] // 10000 for r in only_2023.collect()} == {2023}
+    plan = only_2023._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan
+    assert store.read_fact().count() == store.read_mart().fato_vendas.count() == 3

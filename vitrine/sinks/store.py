@@ -101,6 +101,21 @@ class MartStore:
             out = out.unionByName(f)
         return out
 
+    def read_fact(self, years: list[int] | None = None, runs: list[str] | None = None) -> DataFrame:
+        """The published fact, only the year partitions in ``years`` when given.
+
+        The filter is on the partition column, so other years' folders are
+        never listed for reading.
+        """
+        from vitrine.schema import MART_SCHEMAS
+
+        schema = MART_SCHEMAS[FACT_TABLE]
+        read_as = StructType([*schema.fields, StructField(FACT_PARTITION, IntegerType(), True)])
+        df = self.read_table(FACT_TABLE, read_as, runs)
+        if years is not None:
+            df = df.filter(df[FACT_PARTITION].isin(list(years)))
+        return df.select(*[f.name for f in schema.fields])
+
     def read_mart(self, runs: list[str] | None = None) -> Mart:
         """The published mart (or the mart made of ``runs``)."""
         from vitrine.schema import MART_SCHEMAS, ORIGIN_SCHEMA, REJECTS_SCHEMA
