@@ -68,12 +68,6 @@ def check_min_volume(mart: Mart, minimo: int = DEFAULT_MIN_ROWS) -> DataFrame:
     return n.select("linhas", F.lit(minimo).cast("bigint").alias("minimo"), (F.col("linhas") >= minimo).alias("aprovado"))
 
 
-def orphan_keys(mart: Mart, dim: str) -> DataFrame:
-    """Distinct fact keys (null included) with no row in ``dim``, and their fact row counts."""
-    key = FACT_KEYS[dim]
-    return orphan_key_counts(mart).filter(F.col("dimensao") == dim).select(F.col("chave").alias(key), "linhas")
-
-
 def orphan_key_counts(mart: Mart) -> DataFrame:
     """``dimensao, chave, linhas`` for every fact key that finds no dimension row.
 

@@ -106,13 +106,6 @@ def yearly_summary(mart: Mart) -> DataFrame:
     )
 
 
-def monthly_customers(mart: Mart) -> DataFrame:
-    """Exact distinct customers per (ano, mes)."""
-    pairs = mart.fato_vendas.select("sk_tempo", "sk_cliente").distinct()
-    dated = star_join(pairs, mart.dim_tempo, "sk_tempo", ["ano", "mes"])
-    return dated.select("ano", "mes", "sk_cliente").distinct().groupBy("ano", "mes").agg(_count().alias("clientes_unicos"))
-
-
 def monthly_growth_ytd(mart: Mart) -> DataFrame:
     """Monthly net revenue with previous month, growth, year-to-date revenue and margin.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -227,9 +227,6 @@ class Mart:
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self) if getattr(self, f.name) is not None}
 
-    def map(self, fn) -> Mart:
-        return replace(self, **{k: fn(k, v) for k, v in self.tables().items()})
-
 
 def _as_is(name: str, df: DataFrame) -> DataFrame:
     return df
