@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import simhash
+from vitrine.llm import contamination, curriculum, simhash, token_files, toxicity
+from vitrine.llm.work import new_path
+
+# Source weights over the course of training, dealt to the sources in turn; on average they weigh 5, 2 and 1.
+SCHEDULES = [[(0.0, 2.5), (1.0, 7.5)], [(0.0, 2.0), (1.0, 2.0)], [(0.0, 1.5), (1.0, 0.5)]]
+
+# The id that ends each document in the token files.
+END_ID = 2
+
+
+def tokenizer_file() -> str:
+    """The tokenizer of the token files, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +30,45 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles and its group at two differing bits or fewer."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how many of their words such passages cover."""
+    index = contamination.build_index(_table(spark, folder, "documents"))
+    found = contamination.contaminated(index, _table(spark, folder, "benchmark"))
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def training_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the curriculum takes of each document, and when it is first due."""
+    chosen = curriculum.plan(_table(spark, folder, "documents"), SCHEDULES)
+    return chosen.select("doc_id", "size", "source_size", "target", "taken", F.element_at(F.array_append("positions", F.lit(None)), 1).alias("first_due"))
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to compressed files, and list what the files hold."""
+    path = new_path(spark, "tokens")
+    token_files.write(token_files.encode_texts(_table(spark, folder, "documents"), tokenizer_file(), END_ID), path)
+    found = token_files.read(spark, path)
+    return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", token_files.checksum("ids").alias("ids_crc32"))
+
+
+def held_out(key: str, parts: int) -> Column:
+    """One in ``parts`` documents, kept for measuring models: the crc32 of the key as text leaves no remainder."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    grammar = toxicity.learn(docs, _table(spark, folder, "labels"), lambda key: F.crc32(key.cast("string").cast("binary")) % 5 != 0)
+    found = toxicity.score(docs.select("doc_id", "text"), grammar)
+    return found.select("doc_id", F.coalesce(held_out("doc_id", 5), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
