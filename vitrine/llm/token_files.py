@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +21,79 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from vitrine.llm import rans
-from vitrine.llm.words import hashes, pieces, split
+from vitrine.llm.words import SPACED, hashes, pieces, split
 from vitrine.llm.work import saved
 
 BLOCK_IDS = 1 << 20
-PIECE_BYTES = 12 << 20
-
-
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, each followed by ``end_id``, and their number for each text.
-
-    The tokenizer never joins text across white space, so each distinct word is encoded once.
-    """
-    words = split(texts)
-    _, one, word = np.unique(hashes(words), return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    distinct = [data[a:b].decode() for a, b in zip(words.start[one].tolist(), words.end[one].tolist(), strict=True)]
-    encoded = [e.ids for e in tokenizer.encode_batch(distinct, add_special_tokens=False)]
-    size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum()))
+PIECE_BYTES = 4 << 20
+# Words given to the tokenizer at once, and words whose ids a task keeps.
+CHUNK_WORDS = 5000
+KEPT_WORDS = 1 << 19
+
+
+# The tokenizer never joins text across white space, nor a letter or digit with common
+# punctuation.  So words (class 1) and marks beside them (class 2) are encoded apart,
+# and each once.  Apostrophes, the marks of special tokens and characters beyond ASCII
+# (class 3) stay with what surrounds them.
+_CLASS = SPACED.astype(np.uint8) * 3
+_CLASS[[c for c in range(128) if chr(c).isalnum()]] = 1
+_CLASS[list(b'!"#$%&()*+,-./:;=?@[]^_`{}~')] = 2
+
+
+class WordEncoder:
+    """Ids of distinct words; those of recent words are kept."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.h, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begin = self.size = np.zeros(0, np.int64)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids."""
+        size, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for low in range(0, len(words), CHUNK_WORDS):
+            part = words[low : low + CHUNK_WORDS]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(w) + 1 for w in part[:-1])])
+            word = np.searchsorted(begins, np.fromiter((a for a, _ in found.offsets), np.int64, len(found)), side="right") - 1
+            size.append(np.bincount(word, minlength=len(part)))
+            ids.append(np.array(found.ids, np.uint32))
+        return np.concatenate(size), np.concatenate(ids)
+
+    def __call__(self, h: np.ndarray, word: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For distinct word hashes, ascending: where each one's ids begin, their number, and the ids; ``word`` gives the words at positions."""
+        if len(self.h) > KEPT_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(h, self.h, assume_unique=True))
+        size, ids = self._encode(word(new))
+        begin = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, ids])
+        known = np.concatenate([self.h, h[new]])
+        order = np.argsort(known, kind="stable")
+        self.h, self.begin, self.size = known[order], np.concatenate([self.begin, begin])[order], np.concatenate([self.size, size])[order]
+        at = np.searchsorted(self.h, h)
+        return self.begin[at], self.size[at], self.ids
+
+
+def _token_ids(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, each followed by ``end_id``, and their number for each text."""
+    words = split(texts, _CLASS)
+    h, one, word = np.unique(hashes(words), return_index=True, return_inverse=True)
+
+    def spelled(at: np.ndarray) -> list[str]:
+        return [words.data[a:b].tobytes().decode() for a, b in zip(words.start[one[at]].tolist(), words.end[one[at]].tolist(), strict=True)]
+
+    begin, size, ids = encoder(h, spelled)
     length = size[word]
-    stop = np.cumsum(length)
-    upto = np.concatenate([[0], stop])[words.first]  # ids before each text, without end ids
-    out = np.full((int(stop[-1]) if len(stop) else 0) + len(texts), end_id, np.uint32)
+    stop = np.concatenate([[0], np.cumsum(length)])
+    upto = stop[words.first]  # ids before each text, without end ids
+    out = np.full(int(stop[-1]) + len(texts), end_id, np.uint32)
     own = np.ones(len(out), bool)
     own[upto[1:] + np.arange(len(texts))] = False
-    begin = (np.cumsum(size) - size)[word]
-    out[own] = ids[np.repeat(begin - (stop - length), length) + np.arange(int(stop[-1]) if len(stop) else 0)]
+    out[own] = ids[np.repeat(begin[word] - stop[:-1], length) + np.arange(stop[-1])]
     return out, np.diff(upto) + 1
 
 
@@ -62,9 +107,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        tokenizer = Tokenizer.from_str(definition)
+        encoder = WordEncoder(definition)
         for piece in pieces(batches, "text", PIECE_BYTES):
-            ids, size = _token_ids(tokenizer, piece.column("text"), end_id)
+            ids, size = _token_ids(encoder, piece.column("text"), end_id)
             bound = np.concatenate([[0], np.cumsum(size)]) * 4
             binary = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bound.astype(np.int64)), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([piece.column("key"), binary.cast(pa.binary())], ["key", "ids"])

@@ -39,7 +39,7 @@ REACH = 4
 KINDS = 16
 
 # Deciding which texts to learn from: at most so many labelled rows of each class.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 # Learned stems have so many letters, and explain so many texts that no other stem does.
 STEM = (4, 8)
 MIN_SUPPORT = 3
@@ -212,19 +212,28 @@ def _learned_stems(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     that hold none so far.  So words that merely accompany others aren't taken, such as
     those that copies of one text share.
     """
-    holders, clean = defaultdict(list), Counter()
-    for i, text in enumerate(texts):
+
+    def stems(text: str) -> set[str]:
         words = split(pa.array([text], pa.string()), LETTERS_DIGITS, lower=True)
         data = words.data.tobytes()
-        distinct = {data[a:b].decode() for a, b in zip(words.start.tolist(), words.end.tolist(), strict=True)}
-        stems = {w[:k] for w in distinct for k in range(STEM[0], min(STEM[1], len(w)) + 1)}
+        distinct = {data[a:b] for a, b in zip(words.start.tolist(), words.end.tolist(), strict=True)}
+        return {w[:k] for w in map(bytes.decode, distinct) for k in range(STEM[0], min(STEM[1], len(w)) + 1)}
+
+    support = Counter()
+    for i in np.flatnonzero(toxic):
+        support.update(stems(texts[i]))
+    holders = {w: [] for w, count in support.items() if count >= MIN_SUPPORT}
+    del support
+    clean = Counter()
+    for i, text in enumerate(texts):
+        found = stems(text) & holders.keys()
         if toxic[i]:
-            for stem in stems:
-                holders[stem].append(i)
+            for w in found:
+                holders[w].append(i)
         else:
-            clean.update(stems)
+            clean.update(found)
     n, m = toxic.sum(), (~toxic).sum()
-    odds = {w: np.log((len(t) + 0.5) / (n + 1)) - np.log((clean[w] + 0.5) / (m + 1)) for w, t in holders.items() if len(t) >= MIN_SUPPORT}
+    odds = {w: np.log((len(t) + 0.5) / (n + 1)) - np.log((clean[w] + 0.5) / (m + 1)) for w, t in holders.items()}
     odds = {w: float(x) for w, x in odds.items() if x >= MIN_LOG_ODDS}
     left, out = np.array(toxic), {}
     while odds:

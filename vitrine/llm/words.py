@@ -63,7 +63,11 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, limit: int = PIECE_BYTE
 
 
 def split(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = False) -> Words:
-    """Find the words of each text; with ``lower``, A-Z count as a-z."""
+    """Find the words of each text; with ``lower``, A-Z count as a-z.
+
+    ``word_bytes`` tells for each byte whether it belongs to a word.  It may also hold
+    classes 0 to 3; a word then also ends where bytes of class 1 and 2 meet.
+    """
     if not len(texts):
         return Words(np.zeros(8, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64))
     texts = texts.fill_null("").cast(pa.large_string())
@@ -75,10 +79,12 @@ def split(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = False)
         raw = np.frombuffer(content, np.uint8)[bound[0] : bound[-1]]
         data[:size] = _LOWER[raw] if lower else raw
     bound = bound - bound[0]
-    inside = word_bytes[data]
-    inside[size:] = False
+    kind = word_bytes[data].view(np.uint8)
+    kind[size:] = 0
     edge = np.zeros(size + 8, bool)  # where a text begins
     edge[bound] = True
+    edge[1:] |= kind[1:] ^ kind[:-1] == 3
+    inside = kind > 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:]
     ends = inside[:-1] & (~inside[1:] | edge[1:])
