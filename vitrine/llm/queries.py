@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import contamination, curriculum, simhash, token_files, toxicity
+from vitrine.llm import contamination, curriculum, language_model, perspectives, quality, repeats, simhash, token_files, toxicity, urls
 from vitrine.llm.work import new_path
 
 # Source weights over the course of training, dealt to the sources in turn; on average they weigh 5, 2 and 1.
 SCHEDULES = [[(0.0, 2.5), (1.0, 7.5)], [(0.0, 2.0), (1.0, 2.0)], [(0.0, 1.5), (1.0, 0.5)]]
 
+# Hosts, with their subdomains, and beginnings of paths; the longest that fits decides.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 # The id that ends each document in the token files.
 END_ID = 2
 
@@ -72,3 +75,34 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     grammar = toxicity.learn(docs, _table(spark, folder, "labels"), lambda key: F.crc32(key.cast("string").cast("binary")) % 5 != 0)
     found = toxicity.score(docs.select("doc_id", "text"), grammar)
     return found.select("doc_id", F.coalesce(held_out("doc_id", 5), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text from each participant's side."""
+    return perspectives.rotated(_table(spark, folder, "conversations"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it passes the basic rules and the threshold table."""
+    rows = quality.measured(_table(spark, folder, "documents").select("doc_id", "text"))
+    q = F.col("quality")
+    failed = (q.n_words < 20) | (100 * q.n_repeat_words > 30 * q.n_words)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rows.select("doc_id", *[q[c].alias(c) for c in counts], failed.alias("base_failed"), (~failed & quality.within()).alias("kept"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address may be used, by rule or by the trees that learned from the rules."""
+    return urls.judged(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere too."""
+    found = repeats.without_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a hidden Markov model of nine tenths of them, and under plain word counts."""
+    found = language_model.scores(_table(spark, folder, "documents"), lambda key: F.crc32(key.cast("string").cast("binary")) % 10 != 0)
+    return found.withColumn("held_out", F.coalesce(held_out("doc_id", 10), F.lit(False)))

@@ -92,7 +92,7 @@ def split(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = False)
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, bound))
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix(h: np.ndarray) -> np.ndarray:
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(29)
@@ -105,11 +105,11 @@ def hashes(words: Words) -> np.ndarray:
     """A 64-bit number for each word, the same for equal words in every task."""
     eight = np.ndarray((len(words.data) - 7,), np.uint64, words.data, strides=(1,))
     length = words.end - words.start
-    h = _mix((length.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[words.start] & _KEEP[np.minimum(length, 8)]))
+    h = mix((length.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[words.start] & _KEEP[np.minimum(length, 8)]))
     at, more = 8, np.flatnonzero(length > 8)
     while len(more):
         rest = length[more] - at
-        h[more] = _mix((h[more] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[words.start[more] + at] & _KEEP[np.minimum(rest, 8)]))
+        h[more] = mix((h[more] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[words.start[more] + at] & _KEEP[np.minimum(rest, 8)]))
         more = more[rest > 8]
         at += 8
     return h
@@ -120,7 +120,7 @@ def sequence_hashes(h: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     n = max(0, len(h) - length + 1)
     out = np.full(n, seed + length, np.uint64)
     for k in range(length):
-        out = _mix((out * np.uint64(0x9E3779B97F4A7C15)) ^ h[k : k + n])
+        out = mix((out * np.uint64(0x9E3779B97F4A7C15)) ^ h[k : k + n])
     return out
 
 
