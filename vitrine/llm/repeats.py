@@ -97,7 +97,9 @@ def _deep_nodes(group: pa.Table) -> pa.Table:
     lists = [_unpacked(x.as_buffer()) for x in group.column("names")]
     names = np.sort(np.concatenate(lists))
     shared = names[1:][names[1:] == names[:-1]]
-    bits = [np.packbits(np.isin(x, shared, kind="sort")).tobytes() for x in lists]
+    every = np.concatenate(lists)
+    begin, end = (np.searchsorted(shared, every, side=side) for side in ("left", "right"))
+    bits = [np.packbits(x).tobytes() for x in np.split(begin < end, np.cumsum([len(x) for x in lists])[:-1])]
     return pa.table([group.column("shard"), group.column("part"), pa.array(bits, pa.binary())], ["shard", "part", "bits"])
 
 
