@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import SPACED, hashes, pieces, split
@@ -90,7 +90,10 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     tokens, distinct = counts.agg(F.sum("n"), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "h").limit(KNOWN_WORDS).toPandas()
+    # The lowest count at which no more than KNOWN_WORDS words are as frequent; sorting by count would send that many from every task.
+    by_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).select("n", F.sum("words").over(Window.orderBy(F.desc("n"))).alias("words"))
+    least = by_count.filter(F.col("words") <= KNOWN_WORDS).agg(F.min("n")).first()[0]
+    top = counts.filter(F.col("n") >= F.lit(least)).toPandas().sort_values(["n", "h"], ascending=[False, True])
     h = top["h"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(h)
     own = min(len(h), SYMBOLS)
@@ -219,7 +222,9 @@ def train(texts: DataFrame, words: Vocabulary, states: int = STATES, rounds: int
     np.add.at(share, words.symbol, words.n)
     share[-1] = words.other_mass
     share /= share.sum()
-    sample = texts.orderBy(F.xxhash64("symbols"), "symbols").limit(SAMPLE_TEXTS).select(F.substring("symbols", 1, 4 * STRETCH).alias("symbols")).toArrow()
+    by_hash = F.xxhash64("symbols")
+    highest = texts.select(by_hash.alias("hash")).orderBy("hash").limit(SAMPLE_TEXTS).agg(F.max("hash")).first()[0]
+    sample = texts.filter(by_hash <= F.lit(highest)).limit(SAMPLE_TEXTS).select(F.substring("symbols", 1, 4 * STRETCH).alias("symbols")).toArrow()
     rng = np.random.default_rng(0)
     noise = rng.uniform(0.5, 1.5, (size, states)) * share[:, None]
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.2 / states) + 0.8 * np.eye(states), noise / noise.sum(axis=0))
