@@ -13,6 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.work import saved
+
 # Labelled addresses to learn from: those whose hash is lowest.
 SAMPLE_ROWS = 20_000
 
@@ -84,7 +86,7 @@ def judged(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_
     rows = lexical_features(rows.withColumn("verdict", verdict))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     labelled = rows.filter("rule is not null").select("features", (F.col("verdict") == "block").cast("double").alias("label"), "url", "key")
-    labelled = labelled.orderBy(F.xxhash64("url"), "url", "key").limit(sample_rows).select("features", "label").checkpoint()
+    labelled = saved(labelled.orderBy(F.xxhash64("url"), "url", "key").limit(sample_rows).select("features", "label"), "labelled-urls")
     if labelled.select("label").distinct().count() == 2:
         model = GBTClassifier(maxIter=trees, maxDepth=4, seed=1).fit(labelled)
         rows = model.transform(rows)
