@@ -6,11 +6,13 @@ All names, ids and amounts below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import raw_inputs
+from line_tables import raw_inputs
 from vitrine.plans import quality, reports
 from vitrine.plans.star import build_mart
 
@@ -198,3 +200,14 @@ def test_location_dimension(spark, mart):
         (1, "Recife", "Pernambuco", "PE", "Não Encontrado"),
         (2, "Não Informado", "Não Informado", None, "Não Encontrado"),
     ]
+
+
+def test_monthly_sums_keep_their_type(mart):
+    for report in (reports.monthly_revenue_profit(mart), reports.monthly_sales_recent_first(mart)):
+        sums = [t for c, t in report.dtypes if c.startswith(("receita", "lucro", "total_dev"))]
+        assert set(sums) == {"decimal(25,2)"}
+
+
+def test_missing_gross_revenue_is_no_violation(mart):
+    unknown = replace(mart, fato_vendas=mart.fato_vendas.withColumns({"receita_bruta": F.lit(None).cast("decimal(15,2)"), "receita_liquida": F.lit(1), "lucro_bruto": F.lit(1)}))
+    assert rows(quality.check_measure_values(unknown)) == [("valores_medidas", 0, True)]

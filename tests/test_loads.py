@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import raw_inputs
+from line_tables import raw_inputs
 from vitrine.plans import loads
 from vitrine.plans.star import build_mart
 from vitrine.sinks.store import MartStore
@@ -109,3 +109,34 @@ def test_store_reads_chosen_years(spark, work):
     plan = only_2023._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan
     assert store.read_fact().count() == store.read_mart().fato_vendas.count() == 3
+
+
+def test_every_input_file_is_recorded_once(spark, work):
+    raw = _raw(spark)
+    loads.append_load(spark, raw, work, 1)
+    loads.append_load(spark, raw, work, 2)
+    files = MartStore(spark, work).read_table(loads.LOADED_FILES, loads.LOADED_FILES_SCHEMA)
+    assert sorted(r.arquivo for r in files.collect()) == [
+        "clientes_000.csv", "clientes_atualizacao_000.csv", "lojas_000.csv", "produtos_000.csv",
+        "produtos_atualizacao_000.csv", "vendas_2022_000.csv", "vendas_2023_000.csv",
+    ]
+
+
+def test_second_load_on_the_same_mart_version_fails(spark, work):
+    store = MartStore(spark, work)
+    store.commit(["a"], after=0)
+    with pytest.raises(RuntimeError, match="could not publish"):
+        store.commit(["b"], after=0)
+    assert store.committed_runs() == ["a"]
+    with pytest.raises(FileNotFoundError, match="lacks the table dim_cliente"):
+        store.read_mart()
+
+
+def test_too_long_name_leaves_the_old_mart(spark, work):
+    raw = _raw(spark)
+    loads.append_load(spark, raw, work, 1)
+    before = MartStore(spark, work).committed_runs()
+    bad = raw_inputs(spark, {"clientes_1.csv": (2, f"{HEAD_C}\n9,{'x' * 151},F,")}, {"p.csv": (2, HEAD_P)}, {"l.csv": (2, STORES)}, {"v.csv": (2, HEAD_S)})
+    with pytest.raises(loads.GateError):
+        loads.append_load(spark, bad, work, 2)
+    assert MartStore(spark, work).committed_runs() == before

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from conftest import line_table
+from line_tables import line_table
 from vitrine.sources.lines import long_form, parse_records
 from vitrine.sources.spreadsheets import (
+    customer_records,
     product_records,
     sales_records,
     store_column_choice,
@@ -85,3 +86,24 @@ def test_store_header_after_preamble(spark):
     ]
     choice = sorted(tuple(r) for r in store_column_choice(lines).collect())
     assert choice == [("lojas_000.csv", "Cidade", True, False), ("lojas_atualizacao_000.csv", "Localidade", True, True)]
+
+
+def test_very_long_quoted_field(spark):
+    value = "a,b" * 40_000 + '""' * 1000
+    lines = line_table(spark, {"f.csv": (1, f'x,y\n1,"{value}"')})
+    assert parse_records(lines).first().fields == ["1", value.replace('""', '"')]
+
+
+def test_file_without_its_header_fails_by_name(spark):
+    lines = line_table(spark, {"whole.csv": (1, "x\n1"), "cut.csv": (1, "x\n1\n2")}).filter("arquivo = 'whole.csv' or linha > 1")
+    with pytest.raises(Exception, match="without its header line: cut.csv"):
+        parse_records(lines).collect()
+
+
+def test_register_without_ids_fails_by_name(spark):
+    customers = line_table(spark, {"c.csv": (1, "Nome Completo,Genero,Data de Nacimento\nAna,F,2000-01-01")})
+    with pytest.raises(Exception, match="customer file lacks a required column: c.csv"):
+        customer_records(customers).collect()
+    stores = line_table(spark, {"s.csv": (1, "t\n,,\nn\nCidade,Estado\nRecife,PE")})
+    with pytest.raises(Exception, match="store file lacks a required column: s.csv"):
+        store_records(stores).collect()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import raw_inputs
+from line_tables import raw_inputs
 from test_dirty_mart import CUSTOMERS, PRODUCTS, SALES_2022, SALES_2024, STORES
 
 from vitrine.plans import quality, reports

@@ -5,7 +5,7 @@ Sales contents are made up for the test.
 
 from __future__ import annotations
 
-from conftest import line_table, raw_inputs
+from line_tables import line_table, raw_inputs
 from vitrine.plans import reports
 from vitrine.plans.star import build_mart
 from vitrine.streaming.ingest import (

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from vitrine.functions.calendar import HALF_LABELS, MONTH_NAMES, QUARTER_LABELS, WEEKDAY_NAMES
 from vitrine.functions.cleaning import GENDER_LABELS, NOT_FOUND, NOT_INFORMED, WHITE_SPACE
-from vitrine.sources.lines import FIELD_PATTERN, MISSING_TOKENS
+from vitrine.sources.lines import MISSING_TOKENS
+
+# A CSV field and the comma before it, for a matcher that never recurses.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def lit(s: str) -> str:

@@ -138,7 +138,14 @@ def fact_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validation_report(published_mart(spark, folder))
+    """Every check's result on the loaded mart; a mart too faulty to publish is loaded unchecked and reported on."""
+    try:
+        mart = published_mart(spark, folder)
+    except loads.GateError:
+        root = work_path(spark, "unchecked")
+        loads.full_load(spark, raw_inputs(spark, folder), root, gate=False)
+        mart = MartStore(spark, root).read_mart()
+    return quality.validation_report(mart)
 
 
 def mart_full_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,12 @@ def _stage_rows(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame
     return spark.createDataFrame(counts, schema)
 
 
+def input_files(raw: RawInputs) -> DataFrame:
+    """``arquivo, lote`` of every file of the four inputs."""
+    frames = [raw.customers, raw.products, raw.stores, raw.sales]
+    return reduce(DataFrame.unionByName, [f.select("arquivo", "lote").distinct() for f in frames]).distinct()
+
+
 def full_load(spark: SparkSession, raw: RawInputs, target: str, gate: bool = True) -> DataFrame:
     """Build the whole mart from every raw file and publish it in place of the old one.
 
@@ -93,7 +100,7 @@ def full_load(spark: SparkSession, raw: RawInputs, target: str, gate: bool = Tru
         **{n if n != "rejeitos" else "vendas_rejeitadas": df for n, df in mart.tables().items() if n != "fato_origem"},
     }
     with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
-        files = pool.submit(write_parquet, raw.sales.select("arquivo", "lote").distinct(), store.run_path(run, LOADED_FILES))
+        files = pool.submit(write_parquet, input_files(raw), store.run_path(run, LOADED_FILES))
         checks = pool.submit(quality.gate_failures, mart) if gate else None
         counts = [(name, n) for name, n in zip(counted, pool.map(lambda df: df.count(), counted.values()))]
         files.result()
@@ -139,9 +146,11 @@ def append_load(spark: SparkSession, raw: RawInputs, target: str, lote: int) ->
     Files already loaded (by name) are skipped.  New dimension members are
     added first; the batch's sales then resolve against stored plus new
     members, and ``sk_venda`` continues from the stored maximum.  The batch is
-    published with one commit, or not at all.
+    published with one commit, or not at all: the enlarged mart must pass the same
+    checks as a full load, and no other load may have published meanwhile.
     """
     store = MartStore(spark, target)
+    last = store.last_commit()
     runs = store.committed_runs()
     empty = not runs
     stored = (
@@ -188,12 +197,15 @@ def append_load(spark: SparkSession, raw: RawInputs, target: str, lote: int) ->
         fact = pool.submit(keep, "fato_vendas", conform(numbered, "fato_vendas"))
         rejects = pool.submit(keep, "rejeitos", sales_rejects(resolved))
         origin = pool.submit(keep, "fato_origem", fact_origin(numbered))
-        files = pool.submit(write_parquet, batch.sales.select("arquivo", "lote").distinct(), store.run_path(run, LOADED_FILES))
+        files = pool.submit(write_parquet, input_files(batch), store.run_path(run, LOADED_FILES))
         added = Mart(new_c, new_p, new_s, new_t, fact.result(), rejects.result(), origin.result())
         files.result()
         tables = [(n, df) for n, df in added.tables().items() if n != "fato_origem"]
         counts = list(zip([n for n, _ in tables], pool.map(lambda t: t[1].count(), tables)))
-    store.commit([*runs, run])
+    failed = quality.gate_failures(store.read_mart([*runs, run]))
+    if failed:
+        raise GateError(f"run {run} not published; failed checks: {', '.join(failed)}")
+    store.commit([*runs, run], after=last)
     result = spark.createDataFrame(counts, "tabela string, linhas_novas bigint")
     return AppendResult(result, added, run)
 

@@ -50,7 +50,7 @@ def check_measure_values(mart: Mart) -> DataFrame:
     """Fact rows with negative gross or net revenue, or no profit; negative profit is allowed."""
     f = mart.fato_vendas
     bad = (F.col("receita_bruta") < 0) | (F.col("receita_liquida") < 0) | F.col("lucro_bruto").isNull()
-    return _check_row(f, "valores_medidas", F.coalesce(bad, F.lit(True)))
+    return _check_row(f, "valores_medidas", F.coalesce(bad, F.lit(False)))
 
 
 def check_null_keys(mart: Mart) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vitrine.plans.star import Mart
+from vitrine.schema import MART_SCHEMAS, ORIGIN_SCHEMA, REJECTS_SCHEMA
 
 FACT_TABLE = "fato_vendas"
 # The fact is stored partitioned by sale year.
@@ -53,18 +54,25 @@ class MartStore:
         return base if table is None else f"{base}/{table}"
 
     def table_exists(self, run: str, table: str) -> bool:
-        return bool(self._fs.exists(self._Path(f"{self.run_path(run, table)}/_SUCCESS")))
+        return bool(self._fs.exists(self._Path(self.run_path(run, table))))
 
     # ------------------------------------------------------------ commits
 
-    def committed_runs(self) -> list[str]:
-        """Runs of the newest commit, oldest first; empty when nothing is published."""
+    def _commits(self) -> list[str]:
+        """Marker names, oldest first: each is a number, one more than the last."""
         d = self._Path(f"{self.root}/{COMMITS}")
         if not self._fs.exists(d):
             return []
-        names = sorted(
-            s.getPath().getName() for s in self._fs.listStatus(d) if not s.getPath().getName().startswith(".")
-        )
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(d) if not s.getPath().getName().startswith("."))
+
+    def last_commit(self) -> int:
+        """Number of the newest commit; 0 when nothing is published."""
+        names = self._commits()
+        return int(names[-1]) if names else 0
+
+    def committed_runs(self) -> list[str]:
+        """Runs of the newest commit, oldest first; empty when nothing is published."""
+        names = self._commits()
         if not names:
             return []
         stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{names[-1]}"))
@@ -74,16 +82,21 @@ class MartStore:
             stream.close()
         return [r for r in text.split("\n") if r]
 
-    def commit(self, runs: list[str]) -> None:
-        """Publish the mart made of ``runs`` (one marker file, renamed into place)."""
-        seq = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        tmp = self._Path(f"{self.root}/{COMMITS}/.{seq}.tmp")
+    def commit(self, runs: list[str], after: int | None = None) -> None:
+        """Publish the mart made of ``runs`` (one marker file, renamed into place).
+
+        ``after`` is the number of the commit that the runs build on; if another one
+        has followed it, nothing is published and the call fails.
+        """
+        seq = f"{(self.last_commit() if after is None else after) + 1:015d}"
+        tmp = self._Path(f"{self.root}/{COMMITS}/.{seq}-{uuid.uuid4().hex[:8]}.tmp")
         out = self._fs.create(tmp, False)
         try:
             out.writeBytes("\n".join(runs) + "\n")
         finally:
             out.close()
-        if not self._fs.rename(tmp, self._Path(f"{self.root}/{COMMITS}/{seq}")):
+        marker = self._Path(f"{self.root}/{COMMITS}/{seq}")
+        if self._fs.exists(marker) or not self._fs.rename(tmp, marker):
             raise RuntimeError(f"could not publish commit {seq} under {self.root}")
 
     # ------------------------------------------------------------ reading
@@ -92,6 +105,8 @@ class MartStore:
         """The table's rows over ``runs`` (default: the published ones), read with ``schema``."""
         runs = self.committed_runs() if runs is None else runs
         paths = [self.run_path(r, table) for r in runs if self.table_exists(r, table)]
+        if table in MART_SCHEMAS and len(paths) < len(runs):
+            raise FileNotFoundError(f"a published run under {self.root} lacks the table {table}")
         if not paths:
             return self.spark.createDataFrame([], schema)
         # One read per run: each run folder is its own partitioned table.
@@ -107,8 +122,6 @@ class MartStore:
         The filter is on the partition column, so other years' folders are
         never listed for reading.
         """
-        from vitrine.schema import MART_SCHEMAS
-
         schema = MART_SCHEMAS[FACT_TABLE]
         read_as = StructType([*schema.fields, StructField(FACT_PARTITION, IntegerType(), True)])
         df = self.read_table(FACT_TABLE, read_as, runs)
@@ -118,8 +131,6 @@ class MartStore:
 
     def read_mart(self, runs: list[str] | None = None) -> Mart:
         """The published mart (or the mart made of ``runs``)."""
-        from vitrine.schema import MART_SCHEMAS, ORIGIN_SCHEMA, REJECTS_SCHEMA
-
         runs = self.committed_runs() if runs is None else runs
         if not runs:
             raise FileNotFoundError(f"no published mart under {self.root}")

@@ -46,8 +46,9 @@ MISSING_TOKENS = (
 
 # One field with the comma before it, on a line prefixed by a comma: a quoted
 # field (doubled quotes inside) or anything up to the next comma.  Every match
-# consumes its comma, so empty fields are matched too, in linear time.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# consumes its comma, so empty fields are matched too, in linear time.  The
+# possessive quantifiers keep the matcher from recursing, so a field may have any length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -108,12 +109,14 @@ def parse_records(lines: DataFrame, header_line: int = 1) -> DataFrame:
     """CSV records of every file: ``arquivo, lote, linha, header, fields``.
 
     Every non-empty line after the file's header is a record, and a record
-    wider than its header fails the job.  ``fields`` holds the text as split;
+    wider than its header fails the job, as does a file whose header line isn't
+    among ``lines``.  ``fields`` holds the text as split;
     :func:`field` turns missing values into null.
     """
     heads = header_lines(lines, header_line)
     body = lines.filter(F.col("texto") != "")
-    recs = body.join(sized_broadcast(heads), "arquivo").filter(F.col("linha") > F.col("hlinha"))
+    headless = F.raise_error(F.concat(F.lit("CSV file without its header line: "), F.col("arquivo"))).cast("int")
+    recs = body.join(sized_broadcast(heads), "arquivo", "left").filter(F.col("linha") > F.coalesce(F.col("hlinha"), headless))
     fields = split_fields(F.col("texto"))
     too_wide = F.size(F.col("fields")) > F.size(F.col("header"))
     return (

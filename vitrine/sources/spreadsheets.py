@@ -104,10 +104,10 @@ def _named(fields: dict[str, str]) -> list[Column]:
     return [field(raw).alias(name) for raw, name in fields.items()]
 
 
-def _require(records: DataFrame, names: list[str], what: str) -> DataFrame:
+def _require(records: DataFrame, names: list[str], what: str, header: str = "header") -> DataFrame:
     present = F.lit(True)
     for n in names:
-        present = present & F.array_contains(F.col("header"), F.lit(n))
+        present = present & F.array_contains(F.col(header), F.lit(n))
     return records.filter(
         F.when(~present, F.raise_error(F.concat(F.lit(f"{what} file lacks a required column: "), F.col("arquivo")))).otherwise(
             F.lit(True)
@@ -116,7 +116,8 @@ def _require(records: DataFrame, names: list[str], what: str) -> DataFrame:
 
 
 def customer_records(lines: DataFrame) -> DataFrame:
-    recs = parse_records(lines)
+    """Customer records under snake-case names; a file missing one of the headers fails."""
+    recs = _require(parse_records(lines), list(CUSTOMER_FIELDS), "customer")
     return recs.select(*SOURCE, *_named(CUSTOMER_FIELDS))
 
 
@@ -147,9 +148,9 @@ def store_records(lines: DataFrame) -> DataFrame:
     """Store records without repeated headers: ``id_loja, cidade, estado, pais`` as text.
 
     The city comes from 'Cidade' when the file has it, else 'Localidade' (a
-    file with neither fails); absent state or country columns give null.
+    file with neither fails, as does one without ids); absent state or country columns give null.
     """
-    recs = store_file_records(lines).filter(~is_repeated_header())
+    recs = _require(store_file_records(lines), [STORE_ID_FIELD], "store", "names").filter(~is_repeated_header())
     has_city = F.array_contains(F.col("names"), F.lit(STORE_CITY_FIELDS[0]))
     has_place = F.array_contains(F.col("names"), F.lit(STORE_CITY_FIELDS[1]))
     recs = recs.filter(

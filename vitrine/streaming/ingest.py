@@ -29,6 +29,9 @@ from vitrine.sinks.epochs import EpochSink
 from vitrine.sources.lines import LINE_COLUMNS
 from vitrine.sources.spreadsheets import sales_records
 
+# The file source skips files much older than the newest it has seen; here none is too old.
+ANY_AGE = "36500d"
+
 LINE_SCHEMA = "arquivo string, lote int, linha int, texto string"
 # sk_venda of a streamed row: epoch number in the high bits, position in the low 32.
 EPOCH_SHIFT = 1 << 32
@@ -54,6 +57,7 @@ def start_sales_ingest(
     """Start ingesting landed sales files into ``paths.fact`` and ``paths.rejects``."""
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(paths.landing)
         .select(*LINE_COLUMNS)
@@ -93,6 +97,7 @@ def start_monthly_totals(spark: SparkSession, fact_path: str, out_path: str, che
     """
     fact = (
         spark.readStream.schema(MART_SCHEMAS["fato_vendas"])
+        .option("maxFileAge", ANY_AGE)
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .parquet(fact_path)
