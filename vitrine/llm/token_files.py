@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from vitrine.llm import rans
 from vitrine.llm.words import SPACED, hashes, pieces, split
@@ -45,31 +46,40 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        # Words of the letters a to z need no normalizing or splitting, which cost more than the vocabulary's own work.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         self._forget()
 
     def _forget(self) -> None:
         self.h, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         self.begin = self.size = np.zeros(0, np.int64)
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Number of ids of each word, and all ids."""
-        size, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-        for low in range(0, len(words), CHUNK_WORDS):
-            part = words[low : low + CHUNK_WORDS]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            begins = np.cumsum([0, *(len(w) + 1 for w in part[:-1])])
-            word = np.searchsorted(begins, np.fromiter((a for a, _ in found.offsets), np.int64, len(found)), side="right") - 1
-            size.append(np.bincount(word, minlength=len(part)))
-            ids.append(np.array(found.ids, np.uint32))
-        return np.concatenate(size), np.concatenate(ids)
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word's ids begin, their number, and all ids."""
+        plain = np.fromiter((w.isascii() and w.isalpha() for w in words), bool, len(words))
+        begin, size, ids, sent = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [np.zeros(0, np.uint32)], 0
+        for tokenizer, which in ((self.plain, np.flatnonzero(plain)), (self.tokenizer, np.flatnonzero(~plain))):
+            for low in range(0, len(which), CHUNK_WORDS):
+                at = which[low : low + CHUNK_WORDS]
+                part = [words[i] for i in at.tolist()]
+                text = " ".join(part)
+                found = tokenizer.encode(text.lower() if tokenizer is self.plain else text, add_special_tokens=False)
+                starts = np.cumsum([0, *(len(w) + 1 for w in part[:-1])])
+                word = np.searchsorted(starts, np.fromiter((a for a, _ in found.offsets), np.int64, len(found)), side="right") - 1
+                size[at] = np.bincount(word, minlength=len(part))
+                begin[at] = sent + np.cumsum(size[at]) - size[at]
+                ids.append(np.array(found.ids, np.uint32))
+                sent += len(found)
+        return begin, size, np.concatenate(ids)
 
     def __call__(self, h: np.ndarray, word: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For distinct word hashes, ascending: where each one's ids begin, their number, and the ids; ``word`` gives the words at positions."""
         if len(self.h) > KEPT_WORDS:
             self._forget()
         new = np.flatnonzero(~np.isin(h, self.h, assume_unique=True))
-        size, ids = self._encode(word(new))
-        begin = len(self.ids) + np.cumsum(size) - size
+        begin, size, ids = self._encode(word(new))
+        begin += len(self.ids)
         self.ids = np.concatenate([self.ids, ids])
         known = np.concatenate([self.h, h[new]])
         order = np.argsort(known, kind="stable")
