@@ -14,12 +14,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from vitrine.llm import rans
 from vitrine.llm.words import SPACED, hashes, pieces, split
@@ -46,9 +47,9 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        # Words of the letters a to z need no normalizing or splitting, which cost more than the vocabulary's own work.
+        # Words of Latin letters need no normalizing or splitting, which cost more than the vocabulary's own work.
         self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = WhitespaceSplit()
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self._forget()
 
     def _forget(self) -> None:
@@ -57,7 +58,7 @@ class WordEncoder:
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each word's ids begin, their number, and all ids."""
-        plain = np.fromiter((w.isascii() and w.isalpha() for w in words), bool, len(words))
+        plain = np.fromiter((w.isalpha() and (w.isascii() or (max(w) < "\u0250" and "\u0130" not in w)) for w in words), bool, len(words))
         begin, size, ids, sent = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [np.zeros(0, np.uint32)], 0
         for tokenizer, which in ((self.plain, np.flatnonzero(plain)), (self.tokenizer, np.flatnonzero(~plain))):
             for low in range(0, len(which), CHUNK_WORDS):
@@ -90,7 +91,9 @@ class WordEncoder:
 
 def _token_ids(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each followed by ``end_id``, and their number for each text."""
-    words = split(texts, _CLASS)
+    # A-Z count as a-z for the tokenizer too, but for special tokens.
+    special = pc.any(pc.match_substring(texts, "<|")).as_py()
+    words = split(texts, _CLASS, lower=not special)
     h, one, word = np.unique(hashes(words), return_index=True, return_inverse=True)
 
     def spelled(at: np.ndarray) -> list[str]:
