@@ -59,7 +59,7 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to compressed files, and list what the files hold."""
     path = new_path(spark, "tokens")
-    token_files.write(token_files.encode_texts(_table(spark, folder, "documents"), tokenizer_file(), END_ID), path)
+    token_files.write(token_files.encode_texts(_table(spark, folder, "documents"), tokenizer_file(), END_ID, id_bytes=2), path, id_bytes=2)
     found = token_files.read(spark, path)
     return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", token_files.checksum("ids").alias("ids_crc32"))
 

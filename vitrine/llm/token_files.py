@@ -110,8 +110,8 @@ def _token_ids(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.n
     return out, np.diff(upto) + 1
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, ids)`` for each row; ids are little-endian unsigned 32-bit numbers and end with ``end_id``.
+def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text", id_bytes: int = 4) -> DataFrame:
+    """``(key, ids)`` for each row; ids are little-endian unsigned numbers of ``id_bytes`` bytes and end with ``end_id``.
 
     A null text counts as empty.  The tokenizer must split at white space.
     """
@@ -123,23 +123,26 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "
         encoder = WordEncoder(definition)
         for piece in pieces(batches, "text", PIECE_BYTES):
             ids, size = _token_ids(encoder, piece.column("text"), end_id)
-            bound = np.concatenate([[0], np.cumsum(size)]) * 4
-            binary = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bound.astype(np.int64)), pa.py_buffer(ids)])
+            bound = np.concatenate([[0], np.cumsum(size)]) * id_bytes
+            binary = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bound.astype(np.int64)), pa.py_buffer(ids.astype(f"<u{id_bytes}"))])
             yield pa.RecordBatch.from_arrays([piece.column("key"), binary.cast(pa.binary())], ["key", "ids"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, ids binary")
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for value in batch.column("ids"):
-            now = np.bincount(np.frombuffer(value.as_buffer(), "<u4"), minlength=len(total))
-            now[: len(total)] += total
-            total = now
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+def _count(id_bytes: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for value in batch.column("ids"):
+                now = np.bincount(np.frombuffer(value.as_buffer(), f"<u{id_bytes}"), minlength=len(total))
+                now[: len(total)] += total
+                total = now
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+
+    return run
 
 
 def _table(counts: DataFrame) -> rans.Frequencies:
@@ -150,7 +153,7 @@ def _table(counts: DataFrame) -> rans.Frequencies:
     return rans.Frequencies.of(each)
 
 
-def _write_blocks(table: rans.Frequencies):
+def _write_blocks(table: rans.Frequencies, id_bytes: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
@@ -166,7 +169,7 @@ def _write_blocks(table: rans.Frequencies):
         for batch in batches:
             for i in range(batch.num_rows):
                 keys.append(batch.column("key").slice(i, 1))
-                ids.append(np.frombuffer(batch.column("ids")[i].as_buffer(), "<u4"))
+                ids.append(np.frombuffer(batch.column("ids")[i].as_buffer(), f"<u{id_bytes}"))
                 size += len(ids[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -177,16 +180,19 @@ def _write_blocks(table: rans.Frequencies):
     return run
 
 
-def write(tokens: DataFrame, path: str) -> None:
-    """Write ``tokens(key, ids)`` to ``path``, ascending by key (null first); equal keys in any order."""
+def write(tokens: DataFrame, path: str, id_bytes: int = 4) -> None:
+    """Write ``tokens(key, ids)`` to ``path``, ascending by key (null first); equal keys in any order.
+
+    ``ids`` are as :func:`encode_texts` gives them with the same ``id_bytes``; two are enough for most vocabularies.
+    """
     tokens = saved(tokens, "token-ids")
-    counts = tokens.mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.mapInArrow(_count(id_bytes), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = saved(counts, "token-counts")
     counts.write.parquet(f"{path}/frequencies")
     kind = tokens.schema["key"].dataType.simpleString()
     schema = f"part long, start long, n long, checksum long, keys array<{kind}>, lengths array<long>, words binary, states binary, offsets binary"
     ordered = tokens.repartitionByRange("key").sortWithinPartitions("key")
-    ordered.mapInArrow(_write_blocks(_table(counts)), schema).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
+    ordered.mapInArrow(_write_blocks(_table(counts), id_bytes), schema).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
 def _read_blocks(table: rans.Frequencies):
