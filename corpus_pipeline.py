@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the documents' token ids to compressed files and return what these hold."""
     path = new_path(spark, "tokens")
-    token_files.write(token_files.encode_texts(docs, tokenizer_file(), END_ID), path)
+    token_files.write(token_files.encode_texts(docs, tokenizer_file(), END_ID, id_bytes=2), path, id_bytes=2)
     return token_files.read(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", token_files.checksum("ids").alias("ids_crc32"))
 
 
