@@ -23,3 +23,14 @@ def test_lookup_paths_agree(spark):
     assert len(split) == len(probe_rows)
     expected = sorted((i, k, (k * 100 if k is not None and k < 15 else None)) for i, k in probe_rows)
     assert split == expected
+
+
+def test_large_lookups_scan_the_probe_once(spark, work):
+    spark.createDataFrame([(i, i % 3, i % 5) for i in range(100)], "a int, b int, c int").write.parquet(f"{work}/probe")
+    x = spark.read.parquet(f"{work}/probe")
+    for key in "abc":
+        side = spark.createDataFrame([(k, k * 100) for k in range(4)], f"k int, sk_{key} int")
+        x = lookup(x, side, key, "k", [f"sk_{key}"], max_rows=0, hot=[1])
+    assert x._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    expected = {(i, i % 3, i % 5, *[k * 100 if k < 4 else None for k in (i, i % 3, i % 5)]) for i in range(100)}
+    assert {tuple(r) for r in x.collect()} == expected

@@ -3,10 +3,10 @@
 * :func:`sized_broadcast` broadcasts a side only after counting it against a
   row bound; beyond the bound the planner keeps a shuffle join.
 * :func:`lookup` is a left join of a large probe side to a side with a unique
-  key.  Small lookup sides are broadcast; otherwise the hot keys of the probe
-  side are found on a sample, their (bounded) lookup rows are broadcast, and
-  only the remaining rows take a shuffle join.  Rows with a null key skip the
-  join entirely, so neither a hot key nor a mass of nulls lands on one task.
+  key.  Small lookup sides are broadcast; otherwise one shuffle join takes all
+  rows.  The hot keys of the probe side are found on a sample and their rows,
+  like those with a null key, are dealt over many tasks by a salt; only the
+  (bounded) lookup rows of hot keys are repeated, one for each salt.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from vitrine import config
 
+# Parts into which the rows of a hot or null key are dealt.
+SALTS = 256
+
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counted, never assumed)."""
@@ -103,27 +106,19 @@ def lookup(
     ``hot`` may pass the probe's hot keys and ``small`` the outcome of
     :func:`fits_broadcast` for ``side`` when they are known already.
     """
-    lk = "__lookup_key"
+    lk, salt, side_salt = "__lookup_key", "__salt", "__lookup_salt"
     s = side.select(F.col(side_key).alias(lk), *columns)
-    added = [c for c in s.columns if c != lk]
-
-    def attach(p: DataFrame, t: DataFrame) -> DataFrame:
-        return p.join(t, p[probe_key] == t[lk], "left").drop(lk)
-
     if small is None:
         small = fits_broadcast(s, max_rows)
     if small:
-        return attach(probe, F.broadcast(s))
+        return probe.join(F.broadcast(s), probe[probe_key] == s[lk], "left").drop(lk)
 
     if hot is None:
         hot = hot_keys(probe, probe_key)
+    # The salt follows from the row itself, so a task that runs again deals its rows alike.
     key = F.col(probe_key)
-    nulls = probe.filter(key.isNull()).select(
-        *probe.columns, *[F.lit(None).cast(s.schema[c].dataType).alias(c) for c in added]
-    )
-    if not hot:
-        return attach(probe.filter(key.isNotNull()), s).unionByName(nulls)
-    is_hot = key.isin(hot)
-    hot_rows = attach(probe.filter(is_hot), F.broadcast(s.filter(F.col(lk).isin(hot))))
-    cold_rows = attach(probe.filter(key.isNotNull() & ~is_hot), s)
-    return hot_rows.unionByName(cold_rows).unionByName(nulls)
+    dealt = F.when(key.isNull() | key.isin(hot), F.pmod(F.xxhash64(*probe.columns), F.lit(SALTS)).cast("int")).otherwise(0)
+    copies = F.when(F.col(lk).isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted = probe.withColumn(salt, dealt)
+    spread = s.withColumn(side_salt, F.explode(copies))
+    return salted.join(spread, (salted[probe_key] == spread[lk]) & (salted[salt] == spread[side_salt]), "left").drop(lk, salt, side_salt)
