@@ -4,6 +4,7 @@
 ``cadastro_produtos``, ``cadastro_lojas``, ``base_vendas``) and the
 ``siglas_estado`` reference as parquet.  Each function returns a DataFrame.
 
+Jobs on a single register or the raw sales read only those tables.
 Reports and checks run against a *published* mart.  The first job of a
 session that needs one runs the full load into a fresh store under the
 session's ``spark.checkpoint.dir`` and later jobs of the same session read
@@ -44,6 +45,9 @@ from vitrine.plans.location import location_dimension
 from vitrine.plans.star import (
     Mart,
     dim_customer,
+    dim_product,
+    dim_store,
+    dim_time,
     typed_customers,
     typed_products,
     typed_sales,
@@ -54,7 +58,11 @@ from vitrine.sinks.store import MartStore
 from vitrine.sinks.tables import read_clustered_fact, write_clustered_fact, write_parquet
 from vitrine.sources.lines import header_lines, long_form, parse_records, stripped_header
 from vitrine.sources.spreadsheets import (
+    CUSTOMER_TABLE,
+    PRODUCT_TABLE,
+    SALES_TABLE,
     STORE_HEADER_LINE,
+    STORE_TABLE,
     RawInputs,
     customer_records,
     is_repeated_header,
@@ -68,7 +76,7 @@ from vitrine.sources.spreadsheets import (
 SOURCE = list(SOURCE_ORDER)
 
 _LOCK = threading.Lock()
-_PUBLISHED: dict[tuple[str, str], str] = {}
+_PUBLISHED: dict[str, str] = {}
 
 
 def work_path(spark: SparkSession, what: str) -> str:
@@ -80,9 +88,20 @@ def raw_inputs(spark: SparkSession, folder: str) -> RawInputs:
     return RawInputs.read(spark, folder)
 
 
+def input_key(spark: SparkSession, folder: str) -> str:
+    """Names the session and the present files of ``folder``'s raw tables; another key means other input."""
+    sc = spark.sparkContext
+    files = []
+    for table in (CUSTOMER_TABLE, PRODUCT_TABLE, STORE_TABLE, SALES_TABLE):
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        for f in path.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(path):
+            files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join([sc.applicationId, *sorted(files)])
+
+
 def published_store(spark: SparkSession, folder: str) -> MartStore:
-    """The store of this session's full load of ``folder`` (loading it on first use)."""
-    key = (spark.sparkContext.applicationId, folder)
+    """The store of this session's full load of ``folder`` (loading it on first use, and again when its files change)."""
+    key = input_key(spark, folder)
     with _LOCK:
         root = _PUBLISHED.get(key)
         if root is None or not MartStore(spark, root).committed_runs():
@@ -110,12 +129,12 @@ def mart_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.full_load(spark, raw_inputs(spark, folder), work_path(spark, "full-load"))
 
 
-_APPENDED: dict[tuple[str, str], tuple[str, list]] = {}
+_APPENDED: dict[str, tuple[str, list]] = {}
 
 
 def _append_all(spark: SparkSession, folder: str) -> tuple[str, list[loads.AppendResult]]:
-    """Load every batch in order onto an empty mart (once per session and folder)."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Load every batch in order onto an empty mart (once per session and input)."""
+    key = input_key(spark, folder)
     with _LOCK:
         if key not in _APPENDED:
             raw = raw_inputs(spark, folder)
@@ -151,7 +170,7 @@ def mart_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 def mart_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five tables to this session's refresh target, replacing what it held."""
     mart = published_mart(spark, folder)
-    key = (spark.sparkContext.applicationId, "refresh:" + folder)
+    key = f"refresh {spark.sparkContext.applicationId} {folder}"
     with _LOCK:
         root = _PUBLISHED.setdefault(key, work_path(spark, "refresh"))
     return refresh_tables(spark, {t: getattr(mart, t) for t in TABLES}, root)
@@ -361,31 +380,31 @@ def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return conform(days.select(*calendar_columns(F.col("data"))), "dim_tempo")
 
 
-def _dims(spark: SparkSession, folder: str) -> Mart:
-    return published_mart(spark, folder)
+def _stored(spark: SparkSession, dimension: DataFrame) -> DataFrame:
+    """The dimension written once, for jobs that read it more than once."""
+    return write_parquet(dimension, work_path(spark, "dimension"))
 
 
 def cost_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _dims(spark, folder)
+    products = _stored(spark, build_dim_product(spark, folder))
     typed = typed_sales(_sales(spark, folder))
-    x = lookup(typed, mart.dim_produto, "id_produto", "id_produto", [F.col("custo_unitario").alias("custo_dim")])
+    x = lookup(typed, products, "id_produto", "id_produto", [F.col("custo_unitario").alias("custo_dim")])
     return x.select("arquivo", "linha", F.coalesce(F.col("custo_dim"), F.lit(0).cast("decimal(15,2)")).alias("custo_unitario"))
 
 
 def sales_measures_job(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _dims(spark, folder)
+    products = _stored(spark, build_dim_product(spark, folder))
     typed = typed_sales(_sales(spark, folder))
-    x = lookup(typed, mart.dim_produto, "id_produto", "id_produto", [F.col("custo_unitario").alias("custo_dim")])
+    x = lookup(typed, products, "id_produto", "id_produto", [F.col("custo_unitario").alias("custo_dim")])
     cost = F.coalesce(F.col("custo_dim"), F.lit(0).cast("decimal(15,2)"))
     return x.select("arquivo", "linha", *sales_measures(F.col("qtd_vendida"), F.col("qtd_devolvida"), F.col("preco_unitario"), cost))
 
 
 def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _dims(spark, folder)
     x = typed_sales(_sales(spark, folder))
-    x = lookup(x, mart.dim_cliente, "id_cliente", "id_cliente", ["sk_cliente"])
-    x = lookup(x, mart.dim_produto, "id_produto", "id_produto", ["sk_produto"])
-    x = lookup(x, mart.dim_loja, "id_loja", "id_loja", ["sk_loja"])
+    x = lookup(x, _stored(spark, build_dim_customer(spark, folder)), "id_cliente", "id_cliente", ["sk_cliente"])
+    x = lookup(x, _stored(spark, build_dim_product(spark, folder)), "id_produto", "id_produto", ["sk_produto"])
+    x = lookup(x, _stored(spark, build_dim_store(spark, folder)), "id_loja", "id_loja", ["sk_loja"])
     return x.select("arquivo", "linha", "sk_cliente", "sk_produto", "sk_loja")
 
 
@@ -406,19 +425,19 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return published_mart(spark, folder).dim_cliente
+    return dim_customer(typed_customers(customer_records(raw_inputs(spark, folder).customers)))
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return published_mart(spark, folder).dim_produto
+    return dim_product(typed_products(product_records(raw_inputs(spark, folder).products)))
 
 
 def build_dim_store(spark: SparkSession, folder: str) -> DataFrame:
-    return published_mart(spark, folder).dim_loja
+    return dim_store(typed_stores(store_records(raw_inputs(spark, folder).stores)))
 
 
 def build_dim_time(spark: SparkSession, folder: str) -> DataFrame:
-    return published_mart(spark, folder).dim_tempo
+    return dim_time(typed_sales(_sales(spark, folder)))
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,8 +449,7 @@ def sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    mart = published_mart(spark, folder)
-    return location_dimension(mart.dim_loja, raw_inputs(spark, folder).state_codes)
+    return location_dimension(_stored(spark, build_dim_store(spark, folder)), raw_inputs(spark, folder).state_codes)
 
 
 # ================================================================ reports
@@ -504,9 +522,12 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def ignored_dimension_updates(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_inputs(spark, folder)
-    mart = published_mart(spark, folder)
     return extras.ignored_dimension_updates(
-        mart,
+        {
+            "dim_cliente": _stored(spark, build_dim_customer(spark, folder)),
+            "dim_produto": _stored(spark, build_dim_product(spark, folder)),
+            "dim_loja": _stored(spark, build_dim_store(spark, folder)),
+        },
         typed_customers(customer_records(raw.customers)),
         typed_products(product_records(raw.products)),
         typed_stores(store_records(raw.stores)),
@@ -514,7 +535,7 @@ def ignored_dimension_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
-    dim = published_mart(spark, folder).dim_produto
+    dim = build_dim_product(spark, folder)
     return reports.table_preview(dim, "sk_produto", ["sk_produto", "id_produto", "nome_produto", "categoria", "preco_unitario"], 20)
 
 
