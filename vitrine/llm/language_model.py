@@ -13,7 +13,6 @@ over whole texts.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -119,9 +118,8 @@ def _read(words: Vocabulary):
             new = np.concatenate([[0], np.cumsum(~known)])[first]
             others = pa.ListArray.from_arrays(pa.array(new, pa.int32()), pa.array(h[~known].view(np.int64)))
             text = [symbol[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-            row = random.getrandbits(40) << 23
-            columns = [piece.column("key"), piece.column("training"), pa.array(row + np.arange(len(text))), pa.array(np.diff(first)), added(known.astype(np.int64)), added(log), added(np.where(symbol == own, log, 0.0)), pa.array(text, pa.binary()), others]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "training", "row", "n_tokens", "n_known", "log_all", "log_other", "symbols", "others"])
+            columns = [piece.column("key"), piece.column("training"), pa.array(np.diff(first)), added(known.astype(np.int64)), added(log), added(np.where(symbol == own, log, 0.0)), pa.array(text, pa.binary()), others]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "training", "n_tokens", "n_known", "log_all", "log_other", "symbols", "others"])
 
     return run
 
@@ -269,8 +267,8 @@ def scores(docs: DataFrame, may_learn: Callable[[Column], Column], key: str = "d
     counts = saved(counts, "word-counts")
     words = vocabulary(counts)
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, training boolean, row long, n_tokens long, n_known long, log_all double, log_other double, symbols binary, others array<long>"
-    texts = saved(rows.mapInArrow(_read(words), schema), "symbols")
+    schema = f"key {kind}, training boolean, n_tokens long, n_known long, log_all double, log_other double, symbols binary, others array<long>"
+    texts = saved(rows.mapInArrow(_read(words), schema).withColumn("row", F.monotonically_increasing_id()), "symbols")
     model = train(texts.filter("training"), words, states, rounds)
     # Words beyond the known ones: their counts come by a join, then are summed by text.
     rare = texts.select("row", F.explode("others").alias("h")).join(counts, "h", "left")
