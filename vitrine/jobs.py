@@ -40,7 +40,7 @@ from vitrine.schema import PRIMARY_KEYS as _PK
 from vitrine.schema import TEXT_LIMITS as _LIMITS
 from vitrine.operators.joins import lookup
 from vitrine.operators.ordering import SOURCE_ORDER, dense_number
-from vitrine.plans import extras, loads, quality, reports
+from vitrine.plans import extras, history, loads, planning, quality, reports
 from vitrine.plans.location import location_dimension
 from vitrine.plans.star import (
     Mart,
@@ -539,6 +539,38 @@ def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.table_preview(dim, "sk_produto", ["sk_produto", "id_produto", "nome_produto", "categoria", "preco_unitario"], 20)
 
 
+def _register_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The day from which each register file's listings hold."""
+    return spark.read.parquet(f"{folder}/vigencia_cadastros.parquet")
+
+
+def dim_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of customers, products and stores, written as one table for each dimension."""
+    return history.write_history(raw_inputs(spark, folder), _register_dates(spark, folder), work_path(spark, "history"))
+
+
+def profit_at_sale_date_cost(spark: SparkSession, folder: str) -> DataFrame:
+    products = _stored(spark, history.product_versions(raw_inputs(spark, folder), _register_dates(spark, folder)))
+    return history.profit_at_sale_date_cost(published_mart(spark, folder), products)
+
+
+def same_store_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.same_store_growth(published_mart(spark, folder), spark.read.parquet(f"{folder}/aberturas_lojas.parquet"))
+
+
+def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.store_revenue_forecast(published_mart(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.customer_cohort_retention(published_mart(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The cube, written as a table that dashboards read."""
+    return _stored(spark, planning.sales_cube(published_mart(spark, folder)))
+
+
 # ================================================================ checks
 
 

@@ -65,27 +65,33 @@ def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return df
 
 
-def csv_lines(spark: SparkSession, path: str, lote: int) -> DataFrame:
-    """Line table of the CSV text files (UTF-8) under ``path``, all of load batch ``lote``.
+def csv_lines(spark: SparkSession, path: str, lote: int | None = None) -> DataFrame:
+    """Line table of the CSV text files (UTF-8) under ``path``.
 
+    All belong to load batch ``lote``; without it, each file's batch is in the name of
+    its folder, ``lote=1`` and so on.  Only LF or CR LF ends a line.
     Large files are read in several splits.  A line's number is its place in its
     split plus the lines of the file's earlier splits, so no file passes through one
-    task.  A byte order mark before the first line is dropped.
+    task.  A byte order mark before the first line is dropped.  A path without any file fails.
     """
+    files = spark.read.text(path, lineSep="\n")
+    if not files.inputFiles():
+        raise FileNotFoundError(f"no CSV files under {path}")
     split = ["__file", "__start"]
-    text = spark.read.text(path).select(
+    text = files.select(
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__at"),
         F.col("_metadata.file_name").alias("arquivo"),
-        F.col("value").alias("texto"),
+        (F.col("lote") if lote is None else F.lit(lote)).cast("int").alias("lote"),
+        F.regexp_replace("value", "\r\\z", "").alias("texto"),
     )
     earlier = Window.partitionBy("__file").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
     splits = text.groupBy(*split).agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__lines"))
     splits = splits.select(*split, "__first", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__before"))
     linha = (F.col("__before") + F.col("__at") - F.col("__first") + 1).cast("int")
     first = F.when(linha == 1, F.regexp_replace("texto", "^\ufeff", "")).otherwise(F.col("texto"))
-    return text.join(sized_broadcast(splits), split).select("arquivo", F.lit(lote).cast("int").alias("lote"), linha.alias("linha"), first.alias("texto"))
+    return text.join(sized_broadcast(splits), split).select("arquivo", "lote", linha.alias("linha"), first.alias("texto"))
 
 
 def _unquote(field: Column) -> Column:

@@ -10,12 +10,14 @@ done by the builders.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.cleaning import strip
-from vitrine.sources.lines import field, parse_records, read_lines, stripped_header
+from vitrine.sinks.tables import write_parquet
+from vitrine.sources.lines import csv_lines, field, parse_records, read_lines, stripped_header
 
 CUSTOMER_TABLE = "cadastro_clientes"
 PRODUCT_TABLE = "cadastro_produtos"
@@ -57,6 +59,18 @@ STORE_HEADER_LINE = 4
 SOURCE = ("lote", "arquivo", "linha")
 
 
+def land_csv_folders(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Write the four line tables under ``target`` from folders of CSV files.
+
+    ``source`` holds one folder per table with a folder per load batch, such as
+    ``base_vendas/lote=1/vendas_2022.csv``; a table without any file fails before anything
+    is written.  Returns all lines, read back, with their table's name as ``tabela``.
+    """
+    tables = {t: csv_lines(spark, f"{source}/{t}") for t in (CUSTOMER_TABLE, PRODUCT_TABLE, STORE_TABLE, SALES_TABLE)}
+    written = {t: write_parquet(lines, f"{target}/{t}.parquet") for t, lines in tables.items()}
+    return reduce(DataFrame.unionByName, [df.select(F.lit(t).alias("tabela"), "arquivo", "lote", "linha", "texto") for t, df in written.items()])
+
+
 @dataclass(frozen=True)
 class RawInputs:
     """Line tables of the four raw inputs, plus the state-code reference."""
