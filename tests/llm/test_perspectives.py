@@ -19,6 +19,22 @@ def test_three_speakers(spark):
     assert got[2, "a b  ", 0].text == 2 * "<|assistant|>\n<|end|>\n"
 
 
+def test_parts_stay_small_without_turn_numbers(spark):
+    # Made-up turns: many without a number, many copies of one, and long ones.
+    turns = [(1, None, "Ann", f"{i:04}") for i in range(700)] + [(1, 5, "Bo", "same")] * 500 + [(1, 6, "Bo", f"{i:02}" + "x" * 300_000) for i in range(30)] + [(1, 5000, "Bo", "end")]
+    turns += [(None, -1, "Ann", "b"), (None, None, "Ann", "a")]
+    docs = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    rows = rotated(docs).collect()
+    assert max(len(r.segments) for r in rows) <= 2 * 64
+    assert max(len(r.text) for r in rows) < 64 * (1 << 16) + 400_000
+    for who in ("Ann", "Bo"):
+        parts = sorted((r.part, r.segments) for r in rows if r.conv_id == 1 and r.perspective == who)
+        assert len({part for part, _ in parts}) == len(parts)
+        assert [s.text for _, segments in parts for s in segments[1::2]] == [f"{t}<|end|>\n" for _, _, _, t in turns[:-2]]
+        assert parts[-1][0] == 5000 // 64
+    assert [s.text for r in rows if r.conv_id is None for s in r.segments[1::2]] == ["a<|end|>\n", "b<|end|>\n"]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert rotated(empty).count() == 0
