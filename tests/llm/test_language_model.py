@@ -70,6 +70,24 @@ def test_hidden_states_help_on_unseen_texts(spark):
     assert gain[0] / gain[1] > 0.8 * math.log10(2)
 
 
+def test_training_reads_all_texts_until_it_settles(spark):
+    # Made-up texts over three symbols; each keeps to two of them.
+    rng = np.random.default_rng(7)
+    made = [rng.choice([0, 1] if i % 3 else [1, 2], 40) for i in range(600)]
+    texts = spark.createDataFrame([(bytearray(x.astype("<u2").tobytes()),) for x in made], "symbols binary").repartition(4)
+    symbols, first = np.concatenate(made), np.arange(601) * 40
+    n = np.bincount(symbols)
+    words = lm.Vocabulary(len(symbols), 3, np.arange(3, dtype=np.uint64), n, np.arange(3), 3)
+    # The start is the same whatever the texts are.
+    assert np.array_equal(lm.train(texts, words, 2, 0).emit, lm.train(texts.limit(0), words, 2, 0).emit)
+    model = lm.train(texts, words, 2)
+    share = np.append(n, words.other_mass) / (n.sum() + words.other_mass)
+    better = lm.Model.of(*lm.expected_counts(model, symbols, first), share)
+    now, then = (lm.log_likelihood(m, symbols, first).sum() / len(symbols) for m in (model, better))
+    assert then - now < lm.SETTLED
+    assert now > -0.8  # two symbols a text, not three
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lm.scores(empty, lambda key: key > 0).count() == 0

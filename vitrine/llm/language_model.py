@@ -5,14 +5,15 @@ stands for any other word, which is then drawn by its share among those others.
 Every token of every training text is counted, so rare words keep their own
 probabilities; only the hidden part is limited to ``SYMBOLS`` words.
 
-Training starts from a small sample; Baum-Welch rounds over all training texts
-follow.  In each round tasks add up expected counts, Spark sums them by symbol, and the
+Training starts from seeded random parameters and repeats Baum-Welch rounds over all
+training texts until their likelihood settles.  In each round tasks add up expected counts, Spark sums them by symbol, and the
 driver receives one row for each symbol.  Scoring runs the scaled forward recursion
 over whole texts.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,9 +29,8 @@ STATES = 8
 SYMBOLS = 1 << 14
 # Words whose counts every task holds; those of all others are joined.
 KNOWN_WORDS = 1 << 18
-SAMPLE_TEXTS = 400
-SAMPLE_ROUNDS = 15
-ROUNDS = 3
+# Training ends when a round raises the mean log probability of a token by less than this.
+SETTLED = 1e-3
 # Baum-Welch reads texts in stretches of this many tokens; scoring reads them whole.
 STRETCH = 512
 CHUNK_TOKENS = 1 << 19
@@ -162,6 +162,11 @@ def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.n
 
 def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch: how often sequences start in each state, move between states and emit each symbol from each."""
+    return _expected(model, symbols, first)[:3]
+
+
+def _expected(model: Model, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """The expected counts, and the natural log probability of all sequences."""
     lengths = np.diff(first)
     order, active = _by_time(lengths)
     begin = first[:-1][order]
@@ -184,7 +189,7 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> tup
     if len(active):
         forward[: active[0]] *= back[: active[0]]
     counts = np.stack([np.bincount(seen, forward[:, k], len(model.emit)) for k in range(len(model.start))], axis=1)
-    return forward[: active[0]].sum(axis=0) if len(active) else np.zeros(len(model.start)), move * model.move, counts
+    return forward[: active[0]].sum(axis=0) if len(active) else np.zeros(len(model.start)), move * model.move, counts, float(np.log(scale).sum())
 
 
 def _sequences(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_TOKENS) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -194,52 +199,56 @@ def _sequences(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_TOKENS) ->
 
 
 def _expect(model: Model):
-    """One row for each symbol seen; those below 0 hold the starts (-1) and moves."""
+    """One row for each symbol seen; those below 0 hold the starts (-1), the moves and, last, the log probability."""
     states = len(model.start)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = [np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)]
+        log = 0.0
         for _, symbols, first in _sequences(batches):
             for low in range(0, len(symbols), CHUNK_TOKENS):  # also cuts a very long text
                 high = min(len(symbols), low + CHUNK_TOKENS)
                 cuts = np.unique(np.concatenate([first[(first > low) & (first < high)], np.arange(low, high, STRETCH), [high]]))
-                for part, found in zip(total, expected_counts(model, symbols, cuts), strict=True):
+                *counts, more = _expected(model, symbols, cuts)
+                log += more
+                for part, found in zip(total, counts, strict=True):
                     part += found
         seen = np.flatnonzero(total[2].any(axis=1))
-        rows = np.vstack([total[0], total[1], total[2][seen]])
-        columns = [pa.array(np.concatenate([-1 - np.arange(states + 1), seen])), *(pa.array(np.ascontiguousarray(rows[:, k])) for k in range(states))]
+        rows = np.vstack([total[0], total[1], np.full(states, log), total[2][seen]])
+        columns = [pa.array(np.concatenate([-1 - np.arange(states + 2), seen])), *(pa.array(np.ascontiguousarray(rows[:, k])) for k in range(states))]
         yield pa.RecordBatch.from_arrays(columns, ["symbol", *(f"s{k}" for k in range(states))])
 
     return run
 
 
-def train(texts: DataFrame, words: Vocabulary, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Fit a model to ``texts(symbols)``."""
+def train(texts: DataFrame, words: Vocabulary, states: int = STATES, rounds: int | None = None) -> Model:
+    """Fit a model to ``texts(symbols)``, in ``rounds`` rounds or until the likelihood settles."""
     size = words.own + 1
     share = np.zeros(size)
     np.add.at(share, words.symbol, words.n)
     share[-1] = words.other_mass
     share /= share.sum()
-    by_hash = F.xxhash64("symbols")
-    highest = texts.select(by_hash.alias("hash")).orderBy("hash").limit(SAMPLE_TEXTS).agg(F.max("hash")).first()[0]
-    sample = texts.filter(by_hash <= F.lit(highest)).limit(SAMPLE_TEXTS).select(F.substring("symbols", 1, 4 * STRETCH).alias("symbols")).toArrow()
     rng = np.random.default_rng(0)
     noise = rng.uniform(0.5, 1.5, (size, states)) * share[:, None]
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.2 / states) + 0.8 * np.eye(states), noise / noise.sum(axis=0))
-    parts = [(symbols, first) for _, symbols, first in _sequences(sample.to_batches())]
-    for _ in range(SAMPLE_ROUNDS if parts else 0):
-        found = [expected_counts(model, *part) for part in parts]
-        model = Model.of(*(sum(x) for x in zip(*found, strict=True)), share)
     schema = ", ".join(["symbol long", *(f"s{k} double" for k in range(states))])
-    for _ in range(rounds):
+    before, gains = -np.inf, [np.inf]
+    for _ in itertools.count() if rounds is None else range(rounds):
         sums = texts.select("symbols").mapInArrow(_expect(model), schema).groupBy("symbol").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)])
         rows = sums.toPandas().set_index("symbol").sort_index()
-        if not len(rows):
+        special = rows.reindex(-1 - np.arange(states + 2), fill_value=0.0).to_numpy()
+        tokens = special[:1].sum() + special[1:-1].sum()
+        if not tokens:
             break
         emit = np.zeros((size, states))
         emit[rows.index[rows.index >= 0]] = rows[rows.index >= 0].to_numpy()
-        special = rows.reindex(-1 - np.arange(states + 1), fill_value=0.0).to_numpy()
-        model = Model.of(special[0], special[1:], emit, share)
+        model = Model.of(special[0], special[1:-1], emit, share)
+        now = special[-1, 0] / tokens
+        gains.append(now - before)
+        before = now
+        # Random states part slowly at first: gains then grow from round to round.
+        if gains[-1] < SETTLED and gains[-1] <= gains[-2] < np.inf:
+            break
     return model
 
 
@@ -254,7 +263,7 @@ def _score(model: Model):
     return run
 
 
-def scores(docs: DataFrame, may_learn: Callable[[Column], Column], key: str = "doc_id", text: str = "text", states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
+def scores(docs: DataFrame, may_learn: Callable[[Column], Column], key: str = "doc_id", text: str = "text", states: int = STATES, rounds: int | None = None) -> DataFrame:
     """Log10 probabilities of all texts, learned from the rows whose key ``may_learn`` admits.
 
     Returns ``key, n_tokens, n_known, train_tokens, base_score, score``.  Tokens are
