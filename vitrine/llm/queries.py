@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import contamination, curriculum, language_model, perspectives, quality, repeats, simhash, token_files, toxicity, urls
+from vitrine.llm import contamination, curriculum, language_model, perspectives, quality, repeats, sentence_pieces, simhash, token_files, toxicity, urls
 from vitrine.llm.work import new_path
 
 # Source weights over the course of training, dealt to the sources in turn; on average they weigh 5, 2 and 1.
@@ -25,6 +25,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model_file() -> str:
+    """The SentencePiece model, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -106,3 +111,15 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a hidden Markov model of nine tenths of them, and under plain word counts."""
     found = language_model.scores(_table(spark, folder, "documents"), lambda key: F.crc32(key.cast("string").cast("binary")) % 10 != 0)
     return found.withColumn("held_out", F.coalesce(held_out("doc_id", 10), F.lit(False)))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, with begin and end ids, and the text decoded from them."""
+    encoded = sentence_pieces.encode_texts(_table(spark, folder, "documents"), piece_model_file())
+    found = sentence_pieces.decode_texts(encoded, piece_model_file())
+    return found.select(
+        F.col("key").alias("doc_id"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
