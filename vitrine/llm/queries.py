@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import contamination, curriculum, language_model, perspectives, quality, repeats, sentence_pieces, simhash, token_files, toxicity, urls
+from vitrine.llm import contamination, curriculum, hard_negatives, language_model, perspectives, quality, ranked_search, repeats, sentence_pieces, simhash, token_files, toxicity, urls
 from vitrine.llm.work import new_path
 
 # Source weights over the course of training, dealt to the sources in turn; on average they weigh 5, 2 and 1.
@@ -123,3 +123,20 @@ def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    found = ranked_search.search(ranked_search.build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"), 50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as the best of the same label, for one in a hundred rows.
+
+    One row in seven has its label shifted, so that near rows differ in label.
+    """
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = _table(spark, folder, "embeddings").withColumn("label", shifted)
+    found = hard_negatives.mine(hard_negatives.whole_vectors(table, "vec_id", "label", "embedding", 256), F.col("key") % 100 == 0)
+    return found.select(*[F.col(c).alias(f"{c}_id") if c in ("anchor", "positive", "negative") else c for c in found.columns])
