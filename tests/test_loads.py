@@ -5,13 +5,15 @@ Register and sales contents are made up for the tests.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from line_tables import raw_inputs
-from vitrine.plans import loads
-from vitrine.plans.star import build_mart
+from vitrine.plans import loads, quality
+from vitrine.plans.star import Mart, build_mart
 from vitrine.sinks.store import MartStore
 
 HEAD_C = "Id Cliente,Nome Completo,Genero,Data de Nacimento"
@@ -140,3 +142,66 @@ def test_too_long_name_leaves_the_old_mart(spark, work):
     with pytest.raises(loads.GateError):
         loads.append_load(spark, bad, work, 2)
     assert MartStore(spark, work).committed_runs() == before
+
+
+def test_append_reads_no_stored_fact(spark, work):
+    raw = _raw(spark)
+    loads.append_load(spark, raw, work, 1)
+    for name in os.listdir(f"{work}/fato_vendas"):
+        for path in Path(work, "fato_vendas", name).rglob("*.parquet"):
+            path.write_bytes(b"damaged on purpose for this test")
+            path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    added = loads.append_load(spark, raw, work, 2)
+    assert _sorted(added.added.fato_vendas.select("sk_venda")) == [(2,)]
+
+
+def test_damaged_batch_fails(spark, work):
+    """New rows that reuse a stored key, or refer to a missing customer, aren't published."""
+    raw = _raw(spark)
+    loads.full_load(spark, raw, work)
+    mart = MartStore(spark, work).read_mart()
+    stored = {d: getattr(mart, d) for d in quality.FACT_KEYS}
+    none = {d: df.limit(0) for d, df in stored.items()}
+    highest = loads.highest_keys(MartStore(spark, work), MartStore(spark, work).committed_runs())
+    assert highest == {"dim_cliente": 4, "dim_produto": 2, "dim_loja": 2, "dim_tempo": 20230101, "fato_vendas": 3}
+
+    def failures(lowest, **changed):
+        return quality.batch_failures(Mart(**{**none, "fato_vendas": mart.fato_vendas.limit(0), **changed}), stored, lowest, highest)
+
+    new = mart.fato_vendas.withColumn("sk_venda", F.col("sk_venda") + 3)
+    assert failures({"fato_vendas": 4}, fato_vendas=new) == []
+    assert failures({"fato_vendas": 3}, fato_vendas=new) == ["duplicados_fato_vendas.sk_venda"]
+    assert failures({}, fato_vendas=new.union(new)) == ["duplicados_fato_vendas.sk_venda"]
+    assert failures({}, fato_vendas=new.withColumn("sk_cliente", F.lit(77))) == ["orfaos_dim_cliente"]
+    assert failures({}, dim_cliente=stored["dim_cliente"].withColumn("sk_cliente", F.col("sk_cliente") + 4)) == ["duplicados_dim_cliente.id_cliente"]
+
+
+def test_many_runs_are_one_scan(spark, work):
+    store = MartStore(spark, work)
+    for i in range(50):
+        spark.createDataFrame([(f"f{i}", i)], loads.LOADED_FILES_SCHEMA).coalesce(1).write.parquet(store.run_path(f"r{i}", loads.LOADED_FILES))
+    files = store.read_table(loads.LOADED_FILES, loads.LOADED_FILES_SCHEMA, [f"r{i}" for i in range(49)])
+    assert files._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
+    assert files.count() == 49
+
+
+def test_rejects_enter_when_their_ids_are_registered(spark, work):
+    """Sales that wait for a customer, for a customer and a product, for ever, and one without a date."""
+    first = f"{HEAD_S}\n2022-01-02,8,10,1,1,0,40\n2022-01-02,8,10,1,1,0,40\n2022-01-03,7,11,1,2,0,40\n2022-01-04,99,10,1,1,0,40\n2022-13-04,8,10,1,1,0,40\n2022-01-05,1,10,1,1,0,9"
+    raw = raw_inputs(
+        spark,
+        {"c1.csv": (1, f"{HEAD_C}\n1,Ana,F,"), "c2.csv": (2, f"{HEAD_C}\n8,Caio,M,\n7,Duda,F,"), "c3.csv": (3, f"{HEAD_C}\n7,Duda,F,\n8,Caio,M,")},
+        {"p1.csv": (1, f"{HEAD_P}\n10,Mouse,Acc,Alfa,40,20"), "p3.csv": (3, f"{HEAD_P}\n11,Teclado,Acc,Beta,90,50\n10,Mouse,Acc,Alfa,1,1")},
+        {"l1.csv": (1, STORES)},
+        {"v1.csv": (1, first), "v2.csv": (2, f"{HEAD_S}\n2023-01-01,7,11,1,1,0,90")},
+    )
+    for lote in (1, 2, 2, 3, 3):
+        loads.append_load(spark, raw, work, lote, recover=True)
+    store = MartStore(spark, work)
+    assert _sorted(loads.sales_recovery(store).select("arquivo", "linha", "motivo", "lote_aceito").fillna(0)) == [
+        ("v1.csv", 2, "cliente", 2), ("v1.csv", 3, "cliente", 2), ("v1.csv", 4, "cliente", 3), ("v1.csv", 5, "cliente", 0), ("v1.csv", 6, "cliente", 0), ("v2.csv", 2, "produto", 3),
+    ]
+    assert _sorted(loads.open_rejects(store).select("linha")) == [(5,), (6,)]
+    full, got = build_mart(raw), store.read_mart()
+    assert _sorted(got.fato_vendas.drop("sk_venda")) == _sorted(full.fato_vendas.drop("sk_venda"))
+    assert got.fato_vendas.select("sk_venda").distinct().count() == 5

@@ -40,7 +40,7 @@ from vitrine.schema import PRIMARY_KEYS as _PK
 from vitrine.schema import TEXT_LIMITS as _LIMITS
 from vitrine.operators.joins import lookup
 from vitrine.operators.ordering import SOURCE_ORDER, dense_number
-from vitrine.plans import extras, history, loads, planning, quality, reports
+from vitrine.plans import customer_sets, extras, history, loads, partners, planning, quality, reports
 from vitrine.plans.location import location_dimension
 from vitrine.plans.star import (
     Mart,
@@ -54,9 +54,12 @@ from vitrine.plans.star import (
     typed_stores,
 )
 from vitrine.schema import MART_SCHEMAS, TABLES, conform, type_name
+from vitrine.sinks.multi_key import read_blocks, write_multi_key_fact
 from vitrine.sinks.store import MartStore
 from vitrine.sinks.tables import read_clustered_fact, write_clustered_fact, write_parquet
-from vitrine.sources.lines import header_lines, long_form, parse_records, stripped_header
+from vitrine.sources.date_formats import file_date_formats
+from vitrine.sources.lines import header_lines, long_form, parse_records, read_lines, stripped_header
+from vitrine.sources.multiline import parse_multiline
 from vitrine.sources.spreadsheets import (
     CUSTOMER_TABLE,
     PRODUCT_TABLE,
@@ -156,6 +159,26 @@ def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     return results[-1].added.fato_vendas
 
 
+def rejected_sales_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the batches one by one, with rejects entering once their ids are registered; what became of them."""
+    raw, target = raw_inputs(spark, folder), work_path(spark, "recovery")
+    for lote in loads.batch_numbers(raw):
+        loads.append_load(spark, raw, target, lote, recover=True)
+    return loads.sales_recovery(MartStore(spark, target))
+
+
+def partner_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the partner shops' files, batch by batch, to a freshly loaded mart; their fact rows."""
+    target = work_path(spark, "partners")
+    loads.full_load(spark, raw_inputs(spark, folder), target)
+    lines = read_lines(spark, folder, partners.PARTNER_TABLE)
+    store = MartStore(spark, target)
+    own = store.committed_runs()
+    for lote in sorted(r["lote"] for r in lines.select("lote").distinct().collect()):
+        partners.load_partner_sales(spark, lines.filter(F.col("lote") == lote), target)
+    return partners.sales_with_origin(store, [r for r in store.committed_runs() if r not in own])
+
+
 def mart_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every check's result on the loaded mart; a mart too faulty to publish is loaded unchecked and reported on."""
     try:
@@ -207,6 +230,13 @@ def fact_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     return read_clustered_fact(spark, path)
 
 
+def fact_multi_key_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact written in blocks with narrow ranges of customers, products and stores; each row's block."""
+    path = work_path(spark, "fact-blocks")
+    write_multi_key_fact(published_mart(spark, folder).fato_vendas, path)
+    return read_blocks(spark, path).select("sk_venda", "sk_cliente", "sk_produto", "sk_loja", "bloco")
+
+
 def dim_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Customers of the second batch added to a dimension stored from the first batch."""
     raw = raw_inputs(spark, folder)
@@ -239,6 +269,16 @@ def csv_scan_header_offset(spark: SparkSession, folder: str) -> DataFrame:
     return long_form(parse_records(raw_inputs(spark, folder).stores, header_line=STORE_HEADER_LINE))
 
 
+def multiline_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Named text fields of the partner shops' files, whose notes may span lines."""
+    return long_form(parse_multiline(read_lines(spark, folder, partners.PARTNER_TABLE)))
+
+
+def partner_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The date format of every delivered partner file, as its own values show it."""
+    return file_date_formats(partners.partner_records(read_lines(spark, folder, partners.PARTNER_TABLE)))
+
+
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     recs = sales_records(raw_inputs(spark, folder).sales)
     return recs.select(
@@ -503,6 +543,13 @@ def monthly_unique_customers_approx(spark: SparkSession, folder: str) -> DataFra
     return extras.monthly_unique_customers_approx(published_mart(spark, folder))
 
 
+def unique_customers_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact unique customers from any month to any later one, from monthly customer sets alone."""
+    path = work_path(spark, "customer-sets")
+    customer_sets.add_customer_sets(published_mart(spark, folder).fato_vendas, path)
+    return customer_sets.unique_customers_by_span(_stored(spark, customer_sets.read_customer_sets(spark, path)))
+
+
 def late_sales_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     mart = published_mart(spark, folder)
     return extras.late_sales_by_batch(mart, mart.fato_origem)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine import config
 from vitrine.config import checkpoint_dir
 
 
@@ -57,3 +58,22 @@ def ordered_prefix(
         *[(F.col(f"__off_{src}") + F.col(f"__run_{src}")).alias(name) for src, name in sums.items()],
     )
     return out
+
+
+def count_before(df: DataFrame, flag: Column, name: str, group: Sequence[str], number: str, block_rows: int | None = None) -> DataFrame:
+    """Add ``name`` (bigint): how many rows of the same ``group`` with a smaller ``number`` fulfil ``flag``.
+
+    ``number`` is a whole number that identifies a row of its group, such as a line number.  Rows
+    are counted in blocks of consecutive numbers, so the largest group is spread over many tasks.
+    """
+    if block_rows is None:
+        block_rows = config.get_int(df.sparkSession, config.NUMBERING_BLOCK_ROWS)
+    blk, keys = "__block", [*group, "__block"]
+    one = F.when(flag, 1).otherwise(0)
+    keyed = df.withColumn(blk, F.floor(F.col(number) / F.lit(block_rows)))
+    counts = keyed.groupBy(*keys).agg(F.sum(one).alias("__n"))
+    earlier = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    within = Window.partitionBy(*keys).orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    counted = keyed.withColumn("__in", F.coalesce(F.sum(one).over(within), F.lit(0)))
+    return counted.join(offsets, keys).select(*df.columns, (F.col("__start") + F.col("__in")).alias(name))

@@ -240,18 +240,38 @@ def validation_report(mart: Mart) -> DataFrame:
     return counts.unionByName(values).unionByName(orphans)
 
 
-def gate_failures(mart: Mart) -> list[str]:
-    """Names of failed blocking checks: foreign keys, unique keys, column constraints.
+def _failures(keys: Mart, rows: Mart) -> list[str]:
+    """Names of failed blocking checks: foreign keys of ``keys``, unique keys and column constraints of ``rows``.
 
     The three checks are independent Spark jobs and run at the same time.
     """
-    fk = check_foreign_keys(mart).filter(~F.col("aprovado")).select(F.concat(F.lit("orfaos_"), F.col("dimensao")).alias("c"))
-    uk = check_unique_keys(mart).filter(~F.col("aprovado")).select(
+    fk = check_foreign_keys(keys).filter(~F.col("aprovado")).select(F.concat(F.lit("orfaos_"), F.col("dimensao")).alias("c"))
+    uk = check_unique_keys(rows).filter(~F.col("aprovado")).select(
         F.concat(F.lit("duplicados_"), F.col("tabela"), F.lit("."), F.col("coluna")).alias("c")
     )
-    cc = check_column_constraints(mart).filter(~F.col("aprovado")).select(
+    cc = check_column_constraints(rows).filter(~F.col("aprovado")).select(
         F.concat(F.lit("restricao_"), F.col("tabela"), F.lit("."), F.col("coluna")).alias("c")
     )
     with ThreadPoolExecutor(max_workers=3) as pool:
         found = list(pool.map(lambda df: [r["c"] for r in df.collect()], [fk, uk, cc]))
     return [c for part in found for c in part]
+
+
+def gate_failures(mart: Mart) -> list[str]:
+    """Names of the blocking checks that a whole mart fails."""
+    return _failures(mart, mart)
+
+
+def batch_failures(added: Mart, stored: dict[str, DataFrame], lowest: dict[str, int], highest: dict[str, int]) -> list[str]:
+    """Names of the blocking checks that ``added`` rows fail beside the ``stored`` dimensions.
+
+    Stored facts aren't read: their keys end at ``highest``, and new ones start at
+    ``lowest``, each by table.  So the checks cost as much as the batch, not as the history.
+    """
+    whole = Mart(**{d: stored[d].unionByName(getattr(added, d)) for d in FACT_KEYS}, fato_vendas=added.fato_vendas)
+    again = [
+        getattr(added, t).join(stored[t].select(c), c, "left_semi").limit(1).select(F.lit(f"duplicados_{t}.{c}").alias("c"))
+        for t, c in NATURAL_KEYS.items()
+    ]
+    reused = [f"duplicados_{t}.{PRIMARY_KEYS[t]}" for t in lowest if t != "dim_tempo" and lowest[t] <= highest.get(t, 0)]
+    return sorted({*reused, *_failures(whole, added), *(r["c"] for r in _union(again).collect())})

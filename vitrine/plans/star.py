@@ -240,25 +240,23 @@ def build_mart(
     """The whole mart from raw line tables.
 
     ``keep(name, df)`` is called on each intermediate that later steps read
-    more than once (typed sales, the dimensions, the resolved and numbered
+    more than once (the dimensions, the resolved and numbered
     sales) and on the published tables; it may write them, and returns the
     frame to continue from.  By default everything stays lazy.  With
-    ``threads > 1`` independent steps (the four inputs; then the fact, its
+    ``threads > 1`` independent steps (the three registers; then the calendar, the fact, its
     origin and the rejects) are kept concurrently, so small Spark jobs
     overlap instead of queueing.
     """
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         first = {
-            "vendas_tipadas": lambda: typed_sales(sales_records(raw.sales)),
             "dim_cliente": lambda: dim_customer(typed_customers(customer_records(raw.customers))),
             "dim_produto": lambda: dim_product(typed_products(product_records(raw.products))),
             "dim_loja": lambda: dim_store(typed_stores(store_records(raw.stores))),
         }
         done = {name: pool.submit(lambda n=name, b=build: keep(n, b())) for name, build in first.items()}
-        sales = done["vendas_tipadas"].result()
-        times = pool.submit(keep, "dim_tempo", dim_time(sales))
-        customers, products, stores = (done[n].result() for n in ("dim_cliente", "dim_produto", "dim_loja"))
-        resolved = keep("vendas_resolvidas", resolve_sales(sales, customers, products, stores))
+        customers, products, stores = (done[n].result() for n in first)
+        resolved = keep("vendas_resolvidas", resolve_sales(typed_sales(sales_records(raw.sales)), customers, products, stores))
+        times = pool.submit(keep, "dim_tempo", dim_time(resolved))
         rejects = pool.submit(keep, "rejeitos", sales_rejects(resolved))
         numbered = keep("vendas_numeradas", numbered_sales(resolved))
         fact = pool.submit(keep, "fato_vendas", conform(numbered, "fato_vendas"))

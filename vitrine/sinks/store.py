@@ -2,13 +2,13 @@
 
 Layout under the store's root::
 
-    _runs/<run>/<table>/...      tables written by one load run
-    _commits/<seq>-<run>         commit markers, never rewritten
+    <table>/carga=<run>/...      a table's rows written by one load run
+    _commits/<seq>               commit markers, never rewritten
 
-A load writes its tables into a fresh run folder, checks them, and only then
+A load writes its tables into fresh run folders, checks them, and only then
 adds a commit marker: a small file listing the runs that together make the
 published mart (a full load lists itself; an append load adds itself to the
-previous list).  Readers take the newest marker, so they see either the old
+previous list).  A table is read over all its runs at once, however many there are.  Readers take the newest marker, so they see either the old
 mart or the new one, never a mix, and a run that stops half way is simply
 never listed.  Markers are created under a temporary name and renamed, which
 is atomic on HDFS and POSIX file systems.  One writer at a time is assumed.
@@ -20,7 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from vitrine.plans.star import Mart
 from vitrine.schema import MART_SCHEMAS, ORIGIN_SCHEMA, REJECTS_SCHEMA
@@ -28,7 +28,8 @@ from vitrine.schema import MART_SCHEMAS, ORIGIN_SCHEMA, REJECTS_SCHEMA
 FACT_TABLE = "fato_vendas"
 # The fact is stored partitioned by sale year.
 FACT_PARTITION = "ano"
-RUNS = "_runs"
+# Folders of a table are named by the run that wrote them.
+RUN_PARTITION = "carga"
 COMMITS = "_commits"
 
 
@@ -49,12 +50,15 @@ class MartStore:
         """A fresh run id; its folder does not exist yet."""
         return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
-    def run_path(self, run: str, table: str | None = None) -> str:
-        base = f"{self.root}/{RUNS}/{run}"
-        return base if table is None else f"{base}/{table}"
+    def run_path(self, run: str, table: str) -> str:
+        return f"{self.root}/{table}/{RUN_PARTITION}={run}"
 
-    def table_exists(self, run: str, table: str) -> bool:
-        return bool(self._fs.exists(self._Path(self.run_path(run, table))))
+    def runs_with(self, table: str) -> set[str]:
+        """All runs, published or not, that wrote ``table``."""
+        d = self._Path(f"{self.root}/{table}")
+        if not self._fs.exists(d):
+            return set()
+        return {s.getPath().getName().removeprefix(f"{RUN_PARTITION}=") for s in self._fs.listStatus(d)}
 
     # ------------------------------------------------------------ commits
 
@@ -101,20 +105,22 @@ class MartStore:
 
     # ------------------------------------------------------------ reading
 
-    def read_table(self, table: str, schema: StructType, runs: list[str] | None = None) -> DataFrame:
-        """The table's rows over ``runs`` (default: the published ones), read with ``schema``."""
+    def read_table(self, table: str, schema: StructType, runs: list[str] | None = None, name_run: bool = False) -> DataFrame:
+        """The table's rows over ``runs`` (default: the published ones), in one scan with ``schema``.
+
+        With ``name_run``, the column ``carga`` names the run that wrote a row.
+        """
         runs = self.committed_runs() if runs is None else runs
-        paths = [self.run_path(r, table) for r in runs if self.table_exists(r, table)]
+        there = self.runs_with(table)
+        paths = [self.run_path(r, table) for r in runs if r in there]
         if table in MART_SCHEMAS and len(paths) < len(runs):
             raise FileNotFoundError(f"a published run under {self.root} lacks the table {table}")
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        # One read per run: each run folder is its own partitioned table.
-        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        read_as = StructType([*schema.fields, StructField(RUN_PARTITION, StringType(), True)])
+        if paths:
+            df = self.spark.read.schema(read_as).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        else:
+            df = self.spark.createDataFrame([], read_as)
+        return df if name_run else df.drop(RUN_PARTITION)
 
     def read_fact(self, years: list[int] | None = None, runs: list[str] | None = None) -> DataFrame:
         """The published fact, only the year partitions in ``years`` when given.
@@ -134,12 +140,5 @@ class MartStore:
         runs = self.committed_runs() if runs is None else runs
         if not runs:
             raise FileNotFoundError(f"no published mart under {self.root}")
-        tables = {}
-        for name in (*MART_SCHEMAS, "rejeitos", "fato_origem"):
-            schema = MART_SCHEMAS.get(name, REJECTS_SCHEMA if name == "rejeitos" else ORIGIN_SCHEMA)
-            read_as = schema
-            if name == FACT_TABLE:
-                read_as = StructType([*schema.fields, StructField(FACT_PARTITION, IntegerType(), True)])
-            df = self.read_table(name, read_as, runs)
-            tables[name] = df.select(*[f.name for f in schema.fields])
-        return Mart(**tables)
+        schemas = {**MART_SCHEMAS, "rejeitos": REJECTS_SCHEMA, "fato_origem": ORIGIN_SCHEMA}
+        return Mart(**{n: self.read_fact(runs=runs) if n == FACT_TABLE else self.read_table(n, s, runs) for n, s in schemas.items()})

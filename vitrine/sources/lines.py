@@ -65,11 +65,12 @@ def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return df
 
 
-def csv_lines(spark: SparkSession, path: str, lote: int | None = None) -> DataFrame:
+def csv_lines(spark: SparkSession, path: str, lote: int | None = None, keep_returns: bool = False) -> DataFrame:
     """Line table of the CSV text files (UTF-8) under ``path``.
 
     All belong to load batch ``lote``; without it, each file's batch is in the name of
-    its folder, ``lote=1`` and so on.  Only LF or CR LF ends a line.
+    its folder, ``lote=1`` and so on.  Only LF or CR LF ends a line; with ``keep_returns``
+    the text keeps the CR, which quoted fields that span lines need.
     Large files are read in several splits.  A line's number is its place in its
     split plus the lines of the file's earlier splits, so no file passes through one
     task.  A byte order mark before the first line is dropped.  A path without any file fails.
@@ -84,7 +85,7 @@ def csv_lines(spark: SparkSession, path: str, lote: int | None = None) -> DataFr
         F.monotonically_increasing_id().alias("__at"),
         F.col("_metadata.file_name").alias("arquivo"),
         (F.col("lote") if lote is None else F.lit(lote)).cast("int").alias("lote"),
-        F.regexp_replace("value", "\r\\z", "").alias("texto"),
+        (F.col("value") if keep_returns else F.regexp_replace("value", "\r\\z", "")).alias("texto"),
     )
     earlier = Window.partitionBy("__file").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
     splits = text.groupBy(*split).agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__lines"))
