@@ -211,3 +211,18 @@ def test_monthly_sums_keep_their_type(mart):
 def test_missing_gross_revenue_is_no_violation(mart):
     unknown = replace(mart, fato_vendas=mart.fato_vendas.withColumns({"receita_bruta": F.lit(None).cast("decimal(15,2)"), "receita_liquida": F.lit(1), "lucro_bruto": F.lit(1)}))
     assert rows(quality.check_measure_values(unknown)) == [("valores_medidas", 0, True)]
+
+
+def test_duplicate_keys_are_counted_exactly(mart):
+    """Copies planted in a sound mart: of rows with keys in several blocks of 32,768, a date and a null."""
+    from dataclasses import replace
+
+    from vitrine.plans import quality
+
+    spark = mart.fato_vendas.sparkSession
+    fact = spark.createDataFrame([(i,) for i in [1, 1, 1, 32768, 32769, 32769, 10**12, 10**12, 5, None, None]], "sk_venda bigint")
+    times = mart.dim_tempo.select("sk_tempo", "data").limit(1)
+    damaged = replace(mart, fato_vendas=fact, dim_tempo=times.union(times))
+    found = {(r.tabela, r.coluna): r.duplicados for r in quality.check_unique_keys(damaged).collect()}
+    assert len(found) == 9
+    assert {k: n for k, n in found.items() if n} == {("fato_vendas", "sk_venda"): 3, ("dim_tempo", "sk_tempo"): 1, ("dim_tempo", "data"): 1}

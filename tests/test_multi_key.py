@@ -1,4 +1,4 @@
-"""The curve layout keeps every sale and lets a filter on any one key skip most blocks."""
+"""The tiled layout keeps every sale and lets a filter on any one key skip most blocks."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from vitrine import jobs
-from vitrine.sinks.multi_key import CURVE_KEYS
+from vitrine.sinks.multi_key import TILE_KEYS
 
 
 @pytest.fixture(scope="module")
@@ -17,14 +17,14 @@ def blocks(spark, data_dir):
 
 
 def test_rows_and_block_sizes(spark, data_dir, blocks):
-    fact = jobs.build_fact_sales(spark, os.path.join(data_dir, "sf0.001")).select("sk_venda", *CURVE_KEYS)
+    fact = jobs.build_fact_sales(spark, os.path.join(data_dir, "sf0.001")).select("sk_venda", *TILE_KEYS)
     assert sorted(tuple(r)[:4] for r in blocks) == sorted(tuple(r) for r in fact.collect())
     sizes = Counter(r.bloco for r in blocks)
     assert sorted(sizes) == list(range(len(sizes))) and len(sizes) >= 64
-    assert max(sizes.values()) <= 2 * len(blocks) / len(sizes)
+    assert max(sizes.values()) <= 1.5 * len(blocks) / len(sizes)
 
 
-@pytest.mark.parametrize("key", CURVE_KEYS)
+@pytest.mark.parametrize("key", TILE_KEYS)
 def test_filters_skip_most_blocks(blocks, key):
     ranges = {}
     for r in blocks:
@@ -32,4 +32,4 @@ def test_filters_skip_most_blocks(blocks, key):
         ranges[r.bloco] = (min(low, r[key]), max(high, r[key]))
     values = {r[key] for r in blocks}
     read = sum(low <= v <= high for v in values for low, high in ranges.values())
-    assert read / len(values) / len(ranges) < 0.45
+    assert read / len(values) / len(ranges) < 0.3

@@ -601,6 +601,10 @@ def profit_at_sale_date_cost(spark: SparkSession, folder: str) -> DataFrame:
     return history.profit_at_sale_date_cost(published_mart(spark, folder), products)
 
 
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.customer_rfm_segments(_stored(spark, planning.customer_totals(published_mart(spark, folder))))
+
+
 def same_store_growth(spark: SparkSession, folder: str) -> DataFrame:
     return planning.same_store_growth(published_mart(spark, folder), spark.read.parquet(f"{folder}/aberturas_lojas.parquet"))
 
@@ -1035,3 +1039,21 @@ UNION ALL SELECT 'dim_tempo', COUNT(*) FROM (
   SELECT data_venda FROM ven_typed WHERE data_venda IS NOT NULL GROUP BY data_venda HAVING min(lote) = (SELECT k FROM ultimo))
 UNION ALL SELECT 'fato_vendas', COUNT(*) FROM ven_by_batch WHERE motivo IS NULL AND lote = (SELECT k FROM ultimo)
 UNION ALL SELECT 'rejeitos', COUNT(*) FROM ven_by_batch WHERE motivo IS NOT NULL AND lote = (SELECT k FROM ultimo)"""
+
+
+UNIQUE_CUSTOMERS_BY_SPAN_SQL = _STAR + """,
+sold AS (SELECT DISTINCT make_date(sk_tempo // 10000, sk_tempo // 100 % 100, 1) AS mes, sk_cliente FROM fato_vendas),
+months AS (SELECT DISTINCT mes FROM sold)
+SELECT a.mes, b.mes, COUNT(DISTINCT s.sk_cliente)
+FROM months a JOIN months b ON a.mes <= b.mes JOIN sold s ON s.mes BETWEEN a.mes AND b.mes GROUP BY a.mes, b.mes"""
+
+REJECTED_SALES_RECOVERY_SQL = _STAR + """,
+listed AS (
+  SELECT v.arquivo, v.lote, v.linha, v.data_venda, c.lote AS c, p.lote AS p, s.lote AS s,
+         CASE WHEN c.lote IS NULL OR c.lote > v.lote THEN 'cliente' WHEN p.lote IS NULL OR p.lote > v.lote THEN 'produto'
+              WHEN s.lote IS NULL OR s.lote > v.lote THEN 'loja' WHEN v.data_venda IS NULL THEN 'data' END AS motivo
+  FROM ven_typed v LEFT JOIN cli_first c ON v.id_cliente = c.id_cliente
+  LEFT JOIN prd_first p ON v.id_produto = p.id_produto LEFT JOIN loj_first s ON v.id_loja = s.id_loja
+)
+SELECT arquivo, lote, linha, motivo, CASE WHEN data_venda IS NOT NULL AND c + p + s IS NOT NULL THEN greatest(c, p, s) END
+FROM listed WHERE motivo IS NOT NULL"""

@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SETS_SCHEMA = "mes date, bloco bigint, clientes binary"
-
+from vitrine.plans.planning import sale_month
 
-def month_of(sk_tempo: Column) -> Column:
-    """First day of the month of a date key."""
-    return F.make_date(F.floor(sk_tempo / 10000).cast("int"), F.pmod(F.floor(sk_tempo / 100), F.lit(100)).cast("int"), F.lit(1))
+SETS_SCHEMA = "mes date, bloco bigint, clientes binary"
 
 
 def add_customer_sets(fact: DataFrame, path: str) -> None:
@@ -24,7 +21,7 @@ def add_customer_sets(fact: DataFrame, path: str) -> None:
     Only months with sales in ``fact`` get new rows, and adding a batch twice changes no answer.
     """
     customer = F.col("sk_cliente").cast("bigint")
-    months = fact.groupBy(month_of(F.col("sk_tempo")).alias("mes"), F.bitmap_bucket_number(customer).alias("bloco"))
+    months = fact.groupBy(sale_month().alias("mes"), F.bitmap_bucket_number(customer).alias("bloco"))
     months.agg(F.bitmap_construct_agg(F.bitmap_bit_position(customer)).alias("clientes")).write.mode("append").parquet(path)
 
 

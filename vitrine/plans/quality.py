@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from vitrine.operators.joins import lookup
 from vitrine.plans.star import Mart
@@ -146,23 +147,34 @@ def orphan_anti_join(mart: Mart) -> DataFrame:
 
 
 def check_unique_keys(mart: Mart) -> DataFrame:
-    """Distinct non-null values that occur in more than one row, per primary and natural key."""
+    """Distinct non-null values that occur in more than one row, per primary and natural key.
+
+    Each table is read once.  Keys are whole numbers (dates count days), and a bitmap for
+    every 32,768 of them shows whether a block of keys has more rows than values.  Only the
+    keys of such blocks are counted one by one, so sound keys cause no shuffle of their own.
+    """
     tables = mart.tables()
-    keys = []
-    for t in TABLES:
-        keys.append((t, PRIMARY_KEYS[t]))
-        if t in NATURAL_KEYS:
-            keys.append((t, NATURAL_KEYS[t]))
     order = ["dim_cliente", "dim_produto", "dim_tempo", "dim_loja", "fato_vendas"]
-    keys.sort(key=lambda tc: order.index(tc[0]))
-    rows = []
-    for t, c in keys:
-        counts = tables[t].filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
-        d = counts.agg(F.count_if(F.col("n") > 1).alias("duplicados"))
-        rows.append(
-            d.select(F.lit(t).alias("tabela"), F.lit(c).alias("coluna"), "duplicados", (F.col("duplicados") == 0).alias("aprovado"))
-        )
-    return _union(rows)
+    columns = {t: [PRIMARY_KEYS[t], *([NATURAL_KEYS[t]] if t in NATURAL_KEYS else [])] for t in order}
+
+    def number(t: str, c: str) -> Column:
+        return (F.unix_date(c) if isinstance(tables[t].schema[c].dataType, DateType) else F.col(c)).cast("bigint")
+
+    keys = _union([
+        tables[t].select(F.explode(F.array(*[F.struct(F.lit(t).alias("tabela"), F.lit(c).alias("coluna"), number(t, c).alias("chave")) for c in cs])).alias("k")).select("k.*")
+        for t, cs in columns.items()
+    ]).filter(F.col("chave").isNotNull()).withColumn("bloco", F.bitmap_bucket_number("chave"))
+    values = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("chave")))
+    crowded = keys.groupBy("tabela", "coluna", "bloco").agg(F.count(F.lit(1)).alias("n"), values.alias("valores")).filter(F.col("n") > F.col("valores"))
+    names = keys.sparkSession.createDataFrame([(t, c) for t, cs in columns.items() for c in cs], "tabela string, coluna string")
+    if crowded.isEmpty():
+        found = names.withColumn("duplicados", F.lit(0).cast("bigint"))
+    else:
+        again = keys.join(crowded.select("tabela", "coluna", "bloco"), ["tabela", "coluna", "bloco"], "left_semi")
+        twice = again.groupBy("tabela", "coluna", "chave").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        counts = twice.groupBy("tabela", "coluna").agg(F.count(F.lit(1)).alias("duplicados"))
+        found = names.join(counts, ["tabela", "coluna"], "left").fillna(0, ["duplicados"])
+    return found.select("tabela", "coluna", "duplicados", (F.col("duplicados") == 0).alias("aprovado"))
 
 
 def _per_column(mart: Mart, measures) -> DataFrame:

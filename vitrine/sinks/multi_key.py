@@ -1,55 +1,50 @@
 """A layout of the sales fact that serves filters on any one of several keys.
 
-Rows are put in the order of a space-filling curve over the customer, product and store key
-and cut into blocks of equal size, one file each.  A block then has a narrow range of
-every key, so a filter on any of them skips most files by their smallest and largest values.
+Rows are cut into tiles: slabs of equal size by customer, each of these by product, and
+these again by store.  A tile is one file and has a narrow range of every key, so a filter
+on any of them reads about as many files as there are tiles in one slab, and skips the
+others by their smallest and largest values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.schema import MART_SCHEMAS
 
-CURVE_KEYS = ("sk_cliente", "sk_produto", "sk_loja")
-# Bits of each key's place on the curve: 2 ** 5 ranges with equally many sales.
-CURVE_BITS = 5
-MIN_BLOCKS = 64
-BLOCK_ROWS = 4_000_000
+TILE_KEYS = ("sk_cliente", "sk_produto", "sk_loja")
+MIN_SLABS = 4
+TILE_ROWS = 4_000_000
 
 
-def _place(key: str, bounds: list[int]) -> Column:
-    """Which of the ranges between ``bounds`` holds the key."""
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<int>"), lambda b: b < F.col(key)))
+def tiled(fact: DataFrame, slabs: int, keys: tuple[str, ...] = TILE_KEYS) -> DataFrame:
+    """``fact`` with ``bloco``, the number of a row's tile, from 0 to ``slabs`` to the power of ``keys``.
 
-
-def curve_position(fact: DataFrame, keys: tuple[str, ...] = CURVE_KEYS, bits: int = CURVE_BITS) -> Column:
-    """Place of a row on the curve: the bits of its keys' ranges in turn, highest first.
-
-    Ranges follow the number of sales, so frequent keys don't crowd one part of the curve.
+    Sales of one key value are cut too where they are too many, by their own ``sk_venda``.
     """
-    shares = F.array(*[F.lit(i / 2**bits) for i in range(1, 2**bits)])
-    bounds = fact.agg(*[F.percentile_approx(k, shares, 10000).alias(k) for k in keys]).first()
-    out = F.lit(0)
-    for j in reversed(range(bits)):
-        for k in keys:
-            bit = F.shiftright(_place(k, bounds[k] or []), j).bitwiseAND(F.lit(1))
-            out = F.shiftleft(out, 1) + bit
+    out = fact.withColumn("bloco", F.lit(0))
+    shares = F.array(*[F.lit(i / slabs) for i in range(1, slabs)])
+    for k in keys:
+        place = F.col(k) + F.pmod(F.xxhash64("sk_venda", F.lit(k)), F.lit(1 << 20)) / (1 << 20)
+        placed = out.withColumn("__place", place)
+        # One row for each tile so far, and there are fewer of them than files.
+        cuts = placed.groupBy("bloco").agg(F.percentile_approx("__place", shares, 10000).alias("__cuts"))
+        slab = F.size(F.filter("__cuts", lambda cut: cut < F.col("__place")))
+        out = placed.join(F.broadcast(cuts), "bloco").withColumn("bloco", F.col("bloco") * slabs + slab).select(*fact.columns, "bloco")
     return out
 
 
 def write_multi_key_fact(fact: DataFrame, path: str) -> None:
-    """Write ``fact`` to a new folder ``path``, a file for each of at least 64 blocks.
+    """Write ``fact`` to a new folder ``path``, one file for each of at least 64 tiles.
 
-    ``fact`` must be a stored table: it is read for the keys' ranges, the cuts and the rows.
+    ``fact`` must be a stored table: the cuts by each key take a pass over its keys.
     """
-    blocks = max(MIN_BLOCKS, -(-fact.count() // BLOCK_ROWS))
-    position = "__position"
-    order = [position, *CURVE_KEYS, "sk_venda"]
-    placed = fact.withColumn(position, curve_position(fact))
-    laid_out = placed.repartitionByRange(blocks, *order).sortWithinPartitions(*order).drop(position)
-    laid_out.write.mode("errorifexists").parquet(path)
+    rows, slabs = fact.count(), MIN_SLABS
+    while slabs ** len(TILE_KEYS) * TILE_ROWS < rows:
+        slabs += 1
+    tiles = tiled(fact, slabs).repartitionById(slabs ** len(TILE_KEYS), "bloco").drop("bloco")
+    tiles.sortWithinPartitions(*TILE_KEYS).write.mode("errorifexists").parquet(path)
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -58,4 +53,3 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     # One row for each file.
     files = rows.select("__file").distinct().withColumn("bloco", F.row_number().over(Window.orderBy("__file")) - 1)
     return rows.join(F.broadcast(files), "__file").drop("__file")
-
