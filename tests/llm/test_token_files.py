@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +49,26 @@ def test_files_hold_the_tokenizers_ids(spark, data_dir, work):
     assert got == expected
 
 
+# Capitals with accents that compose with them or with their small letters only, and special tokens in any case.
+PARTS = st.sampled_from([*"aJTWYHIXé '<|>", "\u030a", "\u030c", "\u0308", "\u0331", "\u0307", "<|endoftext|>", "<|ENDOFTEXT|>", "İ", "ß", "Σ"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(PARTS, max_size=8).map("".join), max_size=5))
+def test_ids_do_not_depend_on_neighbours(texts):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    ids, size = token_files._token_ids(encoder, pa.array(texts, pa.string()), END_ID)
+    found = [x.tolist() for x in np.split(ids, np.cumsum(size)[:-1])] if texts else []
+    assert found == [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, END_ID] for t in texts]
+
+
+def test_too_large_ids_fail(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    with pytest.raises(Exception, match="needs more than 1 bytes"):
+        token_files.encode_texts(docs, tokenizer_file(), END_ID, id_bytes=1).collect()
+
+
 def test_damage_is_found(spark, work):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     token_files.write(token_files.encode_texts(docs, tokenizer_file(), END_ID), f"{work}/ids")

@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from vitrine.llm import rans
-from vitrine.llm.words import SPACED, hashes, pieces, split
+from vitrine.llm.words import SPACED, Words, hashes, pieces, split
 from vitrine.llm.work import saved
 
 BLOCK_IDS = 1 << 20
@@ -89,11 +88,21 @@ class WordEncoder:
         return self.begin[at], self.size[at], self.ids
 
 
+def _lower_plain(words: Words) -> None:
+    """Write A-Z as a-z, as the tokenizer does, in words without a byte of class 3: an accent may change with the letter, and special tokens are spelled exactly."""
+    odd = np.concatenate([[0], np.cumsum(_CLASS[words.data] == 3)])
+    plain = odd[words.end] == odd[words.start]
+    change = np.zeros(len(words.data) + 1, np.int8)
+    change[words.start[plain]] += 1
+    change[words.end[plain]] -= 1
+    inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+    words.data[inside & (words.data >= ord("A")) & (words.data <= ord("Z"))] += 32
+
+
 def _token_ids(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each followed by ``end_id``, and their number for each text."""
-    # A-Z count as a-z for the tokenizer too, but for special tokens.
-    special = pc.any(pc.match_substring(texts, "<|")).as_py()
-    words = split(texts, _CLASS, lower=not special)
+    words = split(texts, _CLASS)
+    _lower_plain(words)
     h, one, word = np.unique(hashes(words), return_index=True, return_inverse=True)
 
     def spelled(at: np.ndarray) -> list[str]:
@@ -113,7 +122,7 @@ def _token_ids(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.n
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text", id_bytes: int = 4) -> DataFrame:
     """``(key, ids)`` for each row; ids are little-endian unsigned numbers of ``id_bytes`` bytes and end with ``end_id``.
 
-    A null text counts as empty.  The tokenizer must split at white space.
+    A null text counts as empty.  The tokenizer must split at white space.  An id too large for ``id_bytes`` fails.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -123,6 +132,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "
         encoder = WordEncoder(definition)
         for piece in pieces(batches, "text", PIECE_BYTES):
             ids, size = _token_ids(encoder, piece.column("text"), end_id)
+            if int(ids.max(initial=0)) >> (8 * id_bytes):
+                raise ValueError(f"token id {ids.max()} needs more than {id_bytes} bytes")
             bound = np.concatenate([[0], np.cumsum(size)]) * id_bytes
             binary = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bound.astype(np.int64)), pa.py_buffer(ids.astype(f"<u{id_bytes}"))])
             yield pa.RecordBatch.from_arrays([piece.column("key"), binary.cast(pa.binary())], ["key", "ids"])
