@@ -89,14 +89,15 @@ class WordEncoder:
 
 
 def _lower_plain(words: Words) -> None:
-    """Write A-Z as a-z, as the tokenizer does, in words without a byte of class 3: an accent may change with the letter, and special tokens are spelled exactly."""
-    odd = np.concatenate([[0], np.cumsum(_CLASS[words.data] == 3)])
-    plain = odd[words.end] == odd[words.start]
-    change = np.zeros(len(words.data) + 1, np.int8)
-    change[words.start[plain]] += 1
-    change[words.end[plain]] -= 1
-    inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
-    words.data[inside & (words.data >= ord("A")) & (words.data <= ord("Z"))] += 32
+    """Write A-Z as a-z, as the tokenizer does, but not in words with a combining accent, which may join with one case only, or with marks of special tokens."""
+    data = words.data
+    odd = np.flatnonzero((data == 0xCC) | (data == 0xCD) | (data == ord("<")) | (data == ord("|")))  # accents begin with 0xCC or 0xCD
+    which = np.unique(np.searchsorted(words.start, odd, side="right") - 1)
+    size = words.end[which] - words.start[which]
+    at = np.repeat(words.start[which] - np.cumsum(size) + size, size) + np.arange(size.sum())
+    kept = data[at]
+    data += ((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) << 5
+    data[at] = kept
 
 
 def _token_ids(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
