@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,24 @@ def test_hidden_states_help_on_unseen_texts(spark):
     assert gain[0] / gain[1] > 0.8 * math.log10(2)
 
 
+def test_each_text_starts_once(monkeypatch):
+    monkeypatch.setattr(lm, "STRETCH", 100)
+    # Made-up texts of up to 300 symbols, of which the longer ones are read in stretches.
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 4, n).astype("<u2").tobytes() for n in rng.integers(1, 300, 200)]
+
+    def sums(size: int) -> np.ndarray:
+        parts = [pa.record_batch([pa.array(texts[i : i + size], pa.binary())], ["symbols"]) for i in range(0, len(texts), size)]
+        out = np.zeros((8, 2))
+        for found in (row for part in parts for row in lm._expect(small_model())(iter([part]))):
+            out[found.column("symbol").to_numpy() + 4] += np.stack([found.column(f"s{k}").to_numpy() for k in range(2)], axis=1)
+        return out
+
+    assert sums(200)[3].sum() == pytest.approx(200)
+    assert sums(200) == pytest.approx(sums(7))
+    assert sums(200)[4:].sum() == pytest.approx(sum(map(len, texts)) / 2)
+
+
 def test_training_reads_all_texts_until_it_settles(spark):
     # Made-up texts over three symbols; each keeps to two of them.
     rng = np.random.default_rng(7)

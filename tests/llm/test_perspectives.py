@@ -2,37 +2,54 @@
 
 from __future__ import annotations
 
+import random
+
 from vitrine.llm.perspectives import rotated
 
 
-def test_three_speakers(spark):
-    # A made-up dialogue.
-    turns = [(1, 2, "Bo", "two"), (1, 1, "Ann", "one"), (1, 3, None, None), (1, 70, "Ann", "late"), (2, None, "a<b|>", ""), (2, None, "a<b|>", "")]
-    rows = rotated(spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, part string")).collect()
-    got = {(r.conv_id, r.perspective, r.part): r for r in rows}
-    assert set(got) == {(1, who, part) for who in ("Ann", "Bo", "unknown") for part in (0, 1)} | {(2, "a b  ", 0)}
-    ann = got[1, "Ann", 0]
-    assert ann.text == "<|assistant|>\none<|end|>\n<|user Bo|>\ntwo<|end|>\n<|user unknown|>\n<|end|>\n"
-    assert [s.text for s in ann.segments if s.train] == ["one<|end|>\n"]
-    assert "".join(s.text for s in ann.segments) == ann.text
-    assert [s.text for s in got[1, "Bo", 1].segments if s.train] == []
-    assert got[2, "a b  ", 0].text == 2 * "<|assistant|>\n<|end|>\n"
+HEADERS = {True: "<|assistant|>\n", False: "<|user {}|>\n"}
+
+
+def brute_force(turns):
+    """``{(dialogue, participant): (text, trained pieces)}`` for dialogues in one part."""
+    out = {}
+    for conv, _, _, _ in turns:
+        said = sorted((r for r in turns if r[0] == conv), key=lambda r: (r[1] is not None, r[1], r[2] or "unknown", r[3] or ""))
+        for who in {r[2] or "unknown" for r in said}:
+            lines = [(HEADERS[name == who].format(name), f"{text or ''}<|end|>\n", name == who) for _, _, name, text in ((c, t, s or "unknown", x) for c, t, s, x in said)]
+            out[conv, who] = ("".join(a + b for a, b, _ in lines), [b for _, b, own in lines if own])
+    return out
+
+
+def _rotated(spark, turns, **options):
+    return rotated(spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, part string").repartition(4), **options).collect()
+
+
+def test_dialogues_stay_whole(spark):
+    # Made-up dialogues; turn numbers may have gaps, be times, or be missing.
+    rng = random.Random(2)
+    turns = [(1, 2, "Bo", "two"), (1, 1, "Ann", "one"), (1, 3, None, None), (1, 70, "Ann", "late"), (1, 1_700_000_000_000, "Bo", "later"), (2, None, "a", ""), (2, None, "a", ""), (None, 4, "x", "y"), (None, -4, "z", "w")]
+    turns += [(rng.randrange(3, 9), rng.choice([None, *range(0, 3000, 100)]), rng.choice("ABC"), rng.choice(["yes", "no", "why?"])) for _ in range(200)]
+    rows = _rotated(spark, turns)
+    assert {r.part for r in rows} == {0}
+    assert {(r.conv_id, r.perspective): (r.text, [s.text for s in r.segments if s.train]) for r in rows} == brute_force(turns)
+    assert all("".join(s.text for s in r.segments) == r.text for r in rows)
+
+
+def test_names_lose_delimiters(spark):
+    assert _rotated(spark, [(2, None, "a<b|>", "")])[0].perspective == "a b  "
 
 
-def test_parts_stay_small_without_turn_numbers(spark):
+def test_long_dialogues_fall_into_bounded_parts(spark):
     # Made-up turns: many without a number, many copies of one, and long ones.
     turns = [(1, None, "Ann", f"{i:04}") for i in range(700)] + [(1, 5, "Bo", "same")] * 500 + [(1, 6, "Bo", f"{i:02}" + "x" * 300_000) for i in range(30)] + [(1, 5000, "Bo", "end")]
-    turns += [(None, -1, "Ann", "b"), (None, None, "Ann", "a")]
-    docs = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
-    rows = rotated(docs).collect()
-    assert max(len(r.segments) for r in rows) <= 2 * 64
-    assert max(len(r.text) for r in rows) < 64 * (1 << 16) + 400_000
+    rows = _rotated(spark, turns, part_turns=50)
+    assert max(len(r.segments) for r in rows) <= 2 * 50
+    assert max(len(r.text) for r in rows) < 50 * (1 << 13) + 400_000
     for who in ("Ann", "Bo"):
-        parts = sorted((r.part, r.segments) for r in rows if r.conv_id == 1 and r.perspective == who)
-        assert len({part for part, _ in parts}) == len(parts)
-        assert [s.text for _, segments in parts for s in segments[1::2]] == [f"{t}<|end|>\n" for _, _, _, t in turns[:-2]]
-        assert parts[-1][0] == 5000 // 64
-    assert [s.text for r in rows if r.conv_id is None for s in r.segments[1::2]] == ["a<|end|>\n", "b<|end|>\n"]
+        parts = sorted((r.part, r.segments) for r in rows if r.perspective == who)
+        assert len({part for part, _ in parts}) == len(parts) > 16
+        assert [s.text for _, segments in parts for s in segments[1::2]] == [f"{t}<|end|>\n" for _, _, _, t in turns]
 
 
 def test_empty_table(spark):

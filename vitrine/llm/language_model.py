@@ -31,7 +31,7 @@ SYMBOLS = 1 << 14
 KNOWN_WORDS = 1 << 18
 # Training ends when a round raises the mean log probability of a token by less than this.
 SETTLED = 1e-3
-# Baum-Welch reads texts in stretches of this many tokens; scoring reads them whole.
+# Baum-Welch reads longer texts in stretches of this many tokens from their beginning; scoring reads them whole.
 STRETCH = 512
 CHUNK_TOKENS = 1 << 19
 # What smoothing adds to each count.
@@ -162,13 +162,19 @@ def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.n
 
 def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch: how often sequences start in each state, move between states and emit each symbol from each."""
-    return _expected(model, symbols, first)[:3]
+    return _expected(model, symbols, first, np.ones(len(first) - 1, bool))[:3]
 
 
-def _expected(model: Model, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """The expected counts, and the natural log probability of all sequences."""
+def _expected(model: Model, symbols: np.ndarray, first: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """The expected counts, and the natural log probability of all sequences.
+
+    Sequences that aren't ``whole`` go on with a text: they begin in any state, by its
+    share in the long run, and count as no start.
+    """
     lengths = np.diff(first)
     order, active = _by_time(lengths)
+    whole = whole[order]
+    begins = np.where(whole[:, None], model.start, np.linalg.matrix_power(model.move, 1 << 16)[0])
     begin = first[:-1][order]
     place = np.concatenate([[0], np.cumsum(active)])
     seen = np.concatenate([symbols[begin[:n] + t] for t, n in enumerate(active.tolist())]) if len(active) else symbols[:0]
@@ -176,7 +182,7 @@ def _expected(model: Model, symbols: np.ndarray, first: np.ndarray) -> tuple[np.
     forward, scale = np.empty_like(emit), np.empty(len(emit))
     for t, n in enumerate(active.tolist()):
         low, high = place[t], place[t + 1]
-        a = emit[low:high] * (forward[place[t - 1] : place[t - 1] + n] @ model.move if t else model.start)
+        a = emit[low:high] * (forward[place[t - 1] : place[t - 1] + n] @ model.move if t else begins[:n])
         scale[low:high] = a.sum(axis=1)
         forward[low:high] = a / scale[low:high, None]
     move, back = np.zeros_like(model.move), np.ones((len(order), len(model.start)))
@@ -189,7 +195,7 @@ def _expected(model: Model, symbols: np.ndarray, first: np.ndarray) -> tuple[np.
     if len(active):
         forward[: active[0]] *= back[: active[0]]
     counts = np.stack([np.bincount(seen, forward[:, k], len(model.emit)) for k in range(len(model.start))], axis=1)
-    return forward[: active[0]].sum(axis=0) if len(active) else np.zeros(len(model.start)), move * model.move, counts, float(np.log(scale).sum())
+    return forward[: active[0]][whole[: active[0]]].sum(axis=0) if len(active) else np.zeros(len(model.start)), move * model.move, counts, float(np.log(scale).sum())
 
 
 def _sequences(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_TOKENS) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -198,6 +204,13 @@ def _sequences(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_TOKENS) ->
         yield piece, symbols, np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 2 for x in piece.column("symbols")])])
 
 
+def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of texts begin, with the end of the last, and which of them begin a text."""
+    parts = -(-np.diff(first) // STRETCH)
+    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(np.repeat(first[:-1], parts) + place * STRETCH, first[-1]), place == 0
+
+
 def _expect(model: Model):
     """One row for each symbol seen; those below 0 hold the starts (-1), the moves and, last, the log probability."""
     states = len(model.start)
@@ -206,10 +219,12 @@ def _expect(model: Model):
         total = [np.zeros(states), np.zeros((states, states)), np.zeros(model.emit.shape)]
         log = 0.0
         for _, symbols, first in _sequences(batches):
-            for low in range(0, len(symbols), CHUNK_TOKENS):  # also cuts a very long text
-                high = min(len(symbols), low + CHUNK_TOKENS)
-                cuts = np.unique(np.concatenate([first[(first > low) & (first < high)], np.arange(low, high, STRETCH), [high]]))
-                *counts, more = _expected(model, symbols, cuts)
+            cuts, whole = _stretches(first)
+            low = 0
+            while low < len(whole):
+                high = max(low + 1, int(np.searchsorted(cuts, cuts[low] + CHUNK_TOKENS, side="right")) - 1)
+                *counts, more = _expected(model, symbols, cuts[low : high + 1], whole[low:high])
+                low = high
                 log += more
                 for part, found in zip(total, counts, strict=True):
                     part += found
@@ -237,11 +252,11 @@ def train(texts: DataFrame, words: Vocabulary, states: int = STATES, rounds: int
         sums = texts.select("symbols").mapInArrow(_expect(model), schema).groupBy("symbol").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)])
         rows = sums.toPandas().set_index("symbol").sort_index()
         special = rows.reindex(-1 - np.arange(states + 2), fill_value=0.0).to_numpy()
-        tokens = special[:1].sum() + special[1:-1].sum()
-        if not tokens:
-            break
         emit = np.zeros((size, states))
         emit[rows.index[rows.index >= 0]] = rows[rows.index >= 0].to_numpy()
+        tokens = emit.sum()
+        if not tokens:
+            break
         model = Model.of(special[0], special[1:-1], emit, share)
         now = special[-1, 0] / tokens
         gains.append(now - before)

@@ -11,46 +11,42 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.work import saved
 
-# Turns whose places share a block of this length are rendered together, so a dialogue of any length stays in parts of bounded size.
-BLOCK_TURNS = 64
-# A turn takes one place more for each so many bytes of text.
-PLACE_BYTES = 1 << 16
+# A dialogue is one text unless it has more turns than this.  A turn counts once more for each
+# so many bytes of text, so parts of a longer dialogue are bounded in size too.
+PART_TURNS = 1024
+TURN_BYTES = 1 << 13
+# Parts of a dialogue that meet its participants in one task.
+BAND_PARTS = 16
 
 
 def _placed(said: DataFrame) -> DataFrame:
-    """Add ``place``: a turn's own number, or the next free one if earlier turns of its dialogue reach beyond it.
+    """Add ``place``: how many turns of the dialogue come before, long ones counting more than once.
 
     Rows are ordered over all tasks, so neither a long dialogue nor many equal turns meet in one.
-    A place is the sum of what earlier turns take, plus the largest lead of a turn's number over that sum so far.
     """
     order = ["said.turn", "said.speaker", "said.text", "id"]
     ranged = said.withColumn("id", F.monotonically_increasing_id()).repartitionByRange("__dialogue", *order)
     ranged = saved(ranged.withColumn("range", F.spark_partition_id()), "turns")
-    # Far from the largest long, so that sums stay in range.
-    number = F.least(F.greatest(F.coalesce(F.floor("said.turn").cast("long"), F.lit(0)), F.lit(0)), F.lit(1 << 62))
-    takes = 1 + F.floor(F.octet_length("said.text") / PLACE_BYTES)
 
-    def before(name: str, window: Window) -> Column:
-        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    def before(window: Window) -> Column:
+        return F.coalesce(F.sum("takes").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    within = Window.partitionBy("range", "__dialogue").orderBy(*order)
-    rows = ranged.withColumn("takes", takes).withColumn("taken", before("takes", within)).withColumn("lead", number - F.col("taken"))
+    rows = ranged.withColumn("takes", 1 + F.floor(F.octet_length("said.text") / TURN_BYTES))
     # One row for each range that a dialogue touches.
-    across = Window.partitionBy("__dialogue").orderBy("range")
-    ranges = rows.groupBy("__dialogue", "range").agg(F.sum("takes").alias("takes"), F.max("lead").alias("lead")).withColumn("taken", before("takes", across))
-    earlier = F.max(F.col("lead") - F.col("taken")).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    free = ranges.select(F.col("__dialogue").alias("__of"), F.col("range").alias("__range"), (F.col("taken") + earlier).alias("free")).filter("free is not null")
-    rows = rows.withColumn("lead", F.max("lead").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    found = rows.join(free, F.col("__dialogue").eqNullSafe(F.col("__of")) & (F.col("range") == F.col("__range")), "left")
-    return found.select("__dialogue", "said", (F.col("taken") + F.greatest("lead", "free")).alias("place"))
+    ranges = rows.groupBy("__dialogue", "range").agg(F.sum("takes").alias("takes"))
+    earlier = before(Window.partitionBy("__dialogue").orderBy("range")).alias("earlier")
+    ranges = ranges.select(F.col("__dialogue").alias("__of"), F.col("range").alias("__range"), earlier)
+    rows = rows.withColumn("own", before(Window.partitionBy("range", "__dialogue").orderBy(*order)))
+    found = rows.join(ranges, F.col("__dialogue").eqNullSafe(F.col("__of")) & (F.col("range") == F.col("__range")))
+    return found.select("__dialogue", "said", (F.col("earlier") + F.col("own")).alias("place"))
 
 
-def rotated(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text", block: int = BLOCK_TURNS) -> DataFrame:
-    """``(dialogue, perspective, part, text, segments)``: one row for each participant and block of turns.
+def rotated(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text", part_turns: int = PART_TURNS) -> DataFrame:
+    """``(dialogue, perspective, part, text, segments)``: one row for each participant of a dialogue.
 
     ``segments`` splits ``text`` into pieces with a flag ``train``, true for what the
-    participant says and the mark that ends it.  Parts follow each other by number and
-    hold at most ``block`` turns, fewer if texts are long.
+    participant says and the mark that ends it.  Only a dialogue of more than ``part_turns``
+    turns, or of very long ones, falls into several parts, which follow each other by number.
     A null speaker is called "unknown", a null text is empty; turns without a number
     come first; equal numbers are ordered by speaker and text, and repeated rows stay.
     A participant's name loses the characters that delimit headers.
@@ -60,11 +56,14 @@ def rotated(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", spe
         F.col(dialogue).alias("__dialogue"),
         F.struct(F.col(turn).alias("turn"), name.alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text")).alias("said"),
     )
-    # Blocks of turns first, then one copy of a block for each participant.
-    placed = _placed(said).withColumn("part", F.floor(F.col("place") / block).cast("long"))
-    blocks = placed.groupBy("__dialogue", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    people = said.select("__dialogue", F.col("said.speaker").alias("perspective")).distinct().withColumnRenamed("__dialogue", "__of")
-    seen = blocks.join(people, F.col("__dialogue").eqNullSafe(F.col("__of")))
+    # Parts first, then one copy of a part for each participant.
+    placed = _placed(said).withColumn("part", F.floor(F.col("place") / part_turns).cast("long"))
+    band = F.floor(F.col("part") / BAND_PARTS)
+    parts = placed.groupBy("__dialogue", "part").agg(F.sort_array(F.collect_list("said")).alias("said")).withColumn("band", band)
+    people = said.select("__dialogue", "said.speaker").distinct()
+    bands = placed.select(F.col("__dialogue").alias("__same"), band.alias("__band")).distinct()
+    people = people.join(bands, F.col("__dialogue").eqNullSafe(F.col("__same"))).select(F.col("__dialogue").alias("__of"), F.col("speaker").alias("perspective"), "__band")
+    seen = parts.join(people, F.col("__dialogue").eqNullSafe(F.col("__of")) & (F.col("band") == F.col("__band")))
     mine = F.col("perspective")
     pieces = F.flatten(
         F.transform(
