@@ -15,29 +15,40 @@ from vitrine.llm.queries import END_ID, SCHEDULES, tokenizer_file
 from vitrine.llm.work import new_path, saved
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__name``, a number made from a whole row; ids may be missing or repeat."""
+    return docs.withColumn("__name", F.xxhash64(*docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't read as toxic."""
+    """Documents that don't read as toxic; all columns stay as they are."""
     grammar = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score(docs, grammar).filter("score < 0.5").select(*docs.columns)
+    return toxicity.score(docs.select(F.struct("*").alias("row"), "text"), grammar).filter("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group with near-equal fingerprints."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group with near-equal fingerprints: that with the smallest id, or without one if none has an id.
+
+    Different texts under one id are documents of their own; of rows with equal id and text any one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text"))
+    docs = docs.withColumn("__row", row)
+    groups = simhash.near_duplicates(docs, key="__row", shingle=3, max_bits=2)
+    kept = groups.filter("__row = component_id").select("__row").distinct()
+    return docs.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without ten consecutive words of a benchmark item."""
-    found = contamination.contaminated(contamination.build_index(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    hit = found.filter("n_hit > 0").select(F.col("key").alias("doc_id"))
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    docs = _named(docs)
+    found = contamination.contaminated(contamination.build_index(docs, key="__name"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    hit = found.filter("n_hit > 0").select(F.col("key").alias("__name"))
+    return docs.join(hit, "__name", "left_anti").drop("__name")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in training order, each as often as its source's share asks for."""
-    return curriculum.mixed(docs, SCHEDULES)
+    """Documents in training order, each as often as its source's share asks for; no two may be equal in all columns."""
+    return curriculum.mixed(_named(docs), SCHEDULES, key="__name").drop("__name")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
