@@ -23,7 +23,8 @@ def _named(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't read as toxic; all columns stay as they are."""
     grammar = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score(docs.select(F.struct("*").alias("row"), "text"), grammar).filter("score < 0.5").select("row.*")
+    kept = toxicity.score(docs.withColumnRenamed("score", "__own"), grammar).filter("score < 0.5")
+    return kept.drop("score").withColumnRenamed("__own", "score").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Different texts under one id are documents of their own; of rows with equal id and text any one stays.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text"))
-    docs = docs.withColumn("__row", row)
-    groups = simhash.near_duplicates(docs, key="__row", shingle=3, max_bits=2)
-    kept = groups.filter("__row = component_id").select("__row").distinct()
-    return docs.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+    names = {"__none": F.col("doc_id").isNull(), "__id": F.coalesce("doc_id", F.lit(0)), "__text": F.coalesce(F.xxhash64("text"), F.lit(0))}
+    named = docs.withColumns(names)
+    groups = simhash.near_duplicates(named.withColumn("__row", F.struct(*names)), key="__row", shingle=3, max_bits=2)
+    kept = groups.filter("__row = component_id").select("__row.*").distinct()
+    return named.join(kept, list(names), "left_semi").dropDuplicates(list(names)).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
