@@ -226,3 +226,23 @@ def test_duplicate_keys_are_counted_exactly(mart):
     found = {(r.tabela, r.coluna): r.duplicados for r in quality.check_unique_keys(damaged).collect()}
     assert len(found) == 9
     assert {k: n for k, n in found.items() if n} == {("fato_vendas", "sk_venda"): 3, ("dim_tempo", "sk_tempo"): 1, ("dim_tempo", "data"): 1}
+
+
+def test_damaged_rows_fail_their_checks(mart):
+    """A sale without a customer key, one with a negative price and one with a negative quantity; each check counts its own."""
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from vitrine.plans import quality
+
+    one = mart.fato_vendas.limit(1)
+    lost = one.withColumn("sk_cliente", F.lit(None).cast("int"))
+    cheap = one.withColumn("preco_unitario", F.lit(-1).cast("decimal(15,2)"))
+    fewer = one.withColumn("qtd_vendida", F.lit(-2))
+    damaged = replace(mart, fato_vendas=mart.fato_vendas.union(lost).union(cheap).union(fewer))
+    before = quality.check_negative_inputs(mart).first()["violacoes"]
+    assert tuple(quality.check_null_keys(damaged).first())[1:] == (1, False)
+    assert tuple(quality.check_negative_inputs(damaged).first())[1:] == (before + 2, False)
+    n = damaged.fato_vendas.count()
+    assert [quality.check_min_volume(damaged, least).first()["aprovado"] for least in (n, n + 1)] == [True, False]

@@ -11,7 +11,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from line_tables import raw_inputs
+from line_tables import line_table, raw_inputs
+from vitrine import jobs
 from vitrine.plans import loads, quality
 from vitrine.plans.star import Mart, build_mart
 from vitrine.sinks.store import MartStore
@@ -205,3 +206,16 @@ def test_rejects_enter_when_their_ids_are_registered(spark, work):
     full, got = build_mart(raw), store.read_mart()
     assert _sorted(got.fato_vendas.drop("sk_venda")) == _sorted(full.fato_vendas.drop("sk_venda"))
     assert got.fato_vendas.select("sk_venda").distinct().count() == 5
+
+
+def test_report_on_a_mart_too_faulty_to_publish(spark, work):
+    """A name beyond its column's length stops the load, not the report."""
+    sources = {"cadastro_clientes": f"{HEAD_C}\n1,{'x' * 151},F,", "cadastro_produtos": f"{HEAD_P}\n10,Mouse,Acc,Alfa,40,20", "cadastro_lojas": STORES, "base_vendas": f"{HEAD_S}\n2022-01-01,1,10,1,1,0,40"}
+    for table, text in sources.items():
+        line_table(spark, {f"{table}.csv": (1, text)}).write.parquet(f"{work}/{table}.parquet")
+    spark.createDataFrame([("PE", "X", "Brasil")], "sigla string, estado string, pais string").write.parquet(f"{work}/siglas_estado.parquet")
+    with pytest.raises(loads.GateError, match="nome_cliente"):
+        jobs.published_mart(spark, work)
+    report = {r["checagem"]: r for r in jobs.mart_validation_report(spark, work).collect()}
+    assert report["contagem_fato_vendas"]["linhas"] == report["contagem_dim_cliente"]["linhas"] == 1
+    assert all(r["aprovado"] for r in report.values())

@@ -5,9 +5,12 @@ Sales contents are made up for the test.
 
 from __future__ import annotations
 
+import pytest
+
 from line_tables import line_table, raw_inputs
 from vitrine.plans import reports
 from vitrine.plans.star import build_mart
+from vitrine.sinks.epochs import EpochSink
 from vitrine.streaming.ingest import (
     IngestPaths,
     read_ingested,
@@ -23,34 +26,61 @@ SALES = {
 }
 
 
-def test_stream_matches_batch(spark, work):
-    raw = raw_inputs(
+@pytest.fixture(scope="module")
+def mart(spark):
+    return build_mart(raw_inputs(
         spark,
         {"c.csv": (1, "Id Cliente,Nome Completo,Genero,Data de Nacimento\n1,Ana,F,")},
         {"p.csv": (1, "Id Produto,Nome Produto,Categoria,Marca,Preço Unit.,Custo Unit.\n10,Mouse,A,B,40,20.50")},
         {"l.csv": (1, "T,,\n,,\nN,,\nId Loja,Cidade,Estado\n1,A,X")},
         SALES,
-    )
-    mart = build_mart(raw)
+    ))
+
+
+def _without_key(df):
+    return sorted(tuple(r)[1:] for r in df.collect())
+
+
+def test_stream_matches_batch(spark, work, mart):
     paths = IngestPaths(f"{work}/landing", f"{work}/fato", f"{work}/rej", f"{work}/ck")
     for name, spec in SALES.items():
         line_table(spark, {name: spec}).coalesce(1).write.mode("append").parquet(paths.landing)
         start_sales_ingest(spark, paths, mart.dim_cliente, mart.dim_produto, mart.dim_loja).awaitTermination()
         start_monthly_totals(spark, paths.fact, f"{work}/mensal", f"{work}/ck2").awaitTermination()
     fact, rejects = read_ingested(spark, paths)
-    def strip_key(df):
-        return sorted(tuple(r)[1:] for r in df.collect())
-
-    assert strip_key(fact) == strip_key(mart.fato_vendas)
+    assert _without_key(fact) == _without_key(mart.fato_vendas)
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in mart.rejeitos.collect())
     assert fact.select("sk_venda").distinct().count() == fact.count()
     got = [tuple(r) for r in read_monthly_totals(spark, f"{work}/mensal").collect()]
     assert got == [tuple(r) for r in reports.monthly_revenue_profit(mart).collect()]
 
 
-def test_epoch_sink_is_exactly_once(spark, work):
-    from vitrine.sinks.epochs import EpochSink
+def test_stop_between_fact_and_rejects(spark, work, mart, monkeypatch):
+    """The epoch that stopped half way is finished by the next start, without doubling its fact rows."""
+    paths = IngestPaths(f"{work}/landing", f"{work}/fato", f"{work}/rej", f"{work}/ck")
+    for name, spec in SALES.items():
+        line_table(spark, {name: spec}).coalesce(1).write.mode("append").parquet(paths.landing)
+    write, stops = EpochSink.write, ["once"]
+
+    def stopping(self, df, epoch):
+        if self.base == paths.rejects and stops:
+            stops.pop()
+            raise RuntimeError("stopped on purpose by the test")
+        write(self, df, epoch)
+
+    monkeypatch.setattr(EpochSink, "write", stopping)
+    dimensions = (mart.dim_cliente, mart.dim_produto, mart.dim_loja)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        start_sales_ingest(spark, paths, *dimensions).awaitTermination()
+    fact, rejects = read_ingested(spark, paths)
+    assert fact.count() > 0 and rejects.count() == 0
+    start_sales_ingest(spark, paths, *dimensions).awaitTermination()
+    fact, rejects = read_ingested(spark, paths)
+    assert _without_key(fact) == _without_key(mart.fato_vendas)
+    assert rejects.count() == mart.rejeitos.count()
 
+
+def test_epoch_sink_is_exactly_once(spark, work):
     sink = EpochSink(spark, f"{work}/out")
     first = spark.createDataFrame([(1,), (2,)], "x int")
     sink.write(first, 0)

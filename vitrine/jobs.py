@@ -38,6 +38,7 @@ from vitrine.plans.star import STAR_SCHEMA_SQL as _STAR
 from vitrine.schema import NATURAL_KEYS as _NK
 from vitrine.schema import PRIMARY_KEYS as _PK
 from vitrine.schema import TEXT_LIMITS as _LIMITS
+from vitrine.operators.buckets import bucketed_lookup, write_probe, write_side
 from vitrine.operators.joins import lookup
 from vitrine.operators.ordering import SOURCE_ORDER, dense_number
 from vitrine.plans import customer_sets, extras, history, loads, partners, planning, quality, reports
@@ -53,7 +54,7 @@ from vitrine.plans.star import (
     typed_sales,
     typed_stores,
 )
-from vitrine.schema import MART_SCHEMAS, TABLES, conform, type_name
+from vitrine.schema import MART_SCHEMAS, TABLES, conform, stored_columns, type_name
 from vitrine.sinks.multi_key import read_blocks, write_multi_key_fact
 from vitrine.sinks.store import MartStore
 from vitrine.sinks.tables import read_clustered_fact, write_clustered_fact, write_parquet
@@ -329,16 +330,12 @@ def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored columns of the five tables as published: position, name, type, nullability."""
-    mart = published_mart(spark, folder)
+    """Stored columns of the five tables as their files hold them: position, name, type, nullability."""
+    store = published_store(spark, folder)
     rows = []
     for t in TABLES:
-        declared = MART_SCHEMAS[t]
-        stored = getattr(mart, t).schema
-        for pos, (f, s) in enumerate(zip(declared.fields, stored.fields), start=1):
-            if f.name != s.name or f.dataType != s.dataType:
-                raise ValueError(f"{t}.{s.name} is stored as {s.dataType}, declared {f.dataType}")
-            rows.append((t, pos, f.name, type_name(f.dataType), f.nullable))
+        found = stored_columns(spark, [store.run_path(run, t) for run in store.committed_runs()], t)
+        rows += [(t, pos, name, kind, nullable) for pos, (name, kind, nullable) in enumerate(found, start=1)]
     return spark.createDataFrame(rows, "tabela string, posicao int, coluna string, tipo string, anulavel boolean")
 
 
@@ -448,6 +445,19 @@ def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return x.select("arquivo", "linha", "sk_cliente", "sk_produto", "sk_loja")
 
 
+def bucketed_customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale's customer key and gender, looked up in two tables that share the sales' buckets."""
+    base, buckets = work_path(spark, "buckets"), max(8, spark.sparkContext.defaultParallelism)
+    name = f"vendas_{uuid.uuid4().hex}"
+    sales = typed_sales(_sales(spark, folder)).select("arquivo", "linha", "id_cliente")
+    probe, hot = write_probe(sales, "id_cliente", name, f"{base}/vendas", buckets)
+    customers = _stored(spark, build_dim_customer(spark, folder))
+    keys = write_side(customers.select("id_cliente", "sk_cliente"), "id_cliente", f"{name}_chaves", f"{base}/chaves", buckets, hot)
+    people = write_side(customers.select("id_cliente", "genero"), "id_cliente", f"{name}_clientes", f"{base}/clientes", buckets, hot)
+    found = bucketed_lookup(bucketed_lookup(probe, keys, "id_cliente", ["sk_cliente"]), people, "id_cliente", ["genero"])
+    return found.select("arquivo", "linha", "sk_cliente", "genero")
+
+
 def dense_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     return dense_number(_sales(spark, folder).select(*SOURCE), "numero").select("arquivo", "linha", "numero")
 
@@ -1057,3 +1067,5 @@ listed AS (
 )
 SELECT arquivo, lote, linha, motivo, CASE WHEN data_venda IS NOT NULL AND c + p + s IS NOT NULL THEN greatest(c, p, s) END
 FROM listed WHERE motivo IS NOT NULL"""
+
+BUCKETED_CUSTOMER_LOOKUP_SQL = _STAR + "SELECT v.arquivo, v.linha, c.sk_cliente, c.genero FROM ven_typed v LEFT JOIN dim_cliente c ON v.id_cliente = c.id_cliente"

@@ -81,6 +81,6 @@ def load_partner_sales(spark: SparkSession, lines: DataFrame, target: str) -> bo
 
 def sales_with_origin(store: MartStore, runs: list[str]) -> DataFrame:
     """The fact rows of ``runs`` with the file, batch and line that each comes from."""
-    origin = store.read_mart(runs).fato_origem
+    origin = store.read_mart(runs).fato_origem.drop("sk_tempo")
     columns = [f.name for f in MART_SCHEMAS["fato_vendas"].fields if f.name != "sk_venda"]
     return store.read_fact(runs=runs).join(origin, "sk_venda").select("arquivo", "lote", "linha", *columns)

@@ -200,8 +200,8 @@ def fact_sales(resolved: DataFrame, first_key: int = 0) -> DataFrame:
 
 
 def fact_origin(numbered: DataFrame) -> DataFrame:
-    """The source line of every fact row: ``sk_venda, lote, arquivo, linha``."""
-    return numbered.select("sk_venda", "lote", "arquivo", "linha")
+    """The source line and date key of every fact row: ``sk_venda, lote, arquivo, linha, sk_tempo``."""
+    return numbered.select("sk_venda", "lote", "arquivo", "linha", "sk_tempo")
 
 
 def sales_rejects(resolved: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ of storing a wrong value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -98,6 +98,7 @@ ORIGIN_SCHEMA = _s(
     ("lote", INT, False),
     ("arquivo", STR, False),
     ("linha", INT, False),
+    ("sk_tempo", INT, False),
 )
 
 TABLES = ("dim_cliente", "dim_produto", "dim_loja", "dim_tempo", "fato_vendas")
@@ -154,3 +155,21 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def type_name(t: DataType) -> str:
     """The stored type name: int, bigint, string, date, decimal(15,2)."""
     return t.simpleString()
+
+
+def stored_columns(spark: SparkSession, paths: list[str], table: str) -> list[tuple[str, str, bool]]:
+    """Name, type and nullability of the columns in the files under each of ``paths``.
+
+    Files that differ from the declared names, types or order fail, as does a null in a
+    column that may not hold any.
+    """
+    declared = [(f.name, type_name(f.dataType), f.nullable) for f in MART_SCHEMAS[table].fields]
+    for path in paths:
+        rows = spark.read.parquet(path)
+        found = [(f.name, type_name(f.dataType)) for f in rows.schema.fields][: len(declared)]
+        if found != [(name, kind) for name, kind, _ in declared]:
+            raise ValueError(f"{path} holds {found}, not the columns of {table}")
+        nulls = rows.agg(*[F.count_if(F.col(name).isNull()).alias(name) for name, _, nullable in declared if not nullable]).first()
+        if any(nulls):
+            raise ValueError(f"{path} holds nulls: {nulls.asDict()}")
+    return declared
