@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from vitrine.llm import ranked_search
@@ -61,3 +62,12 @@ def test_empty_tables(spark):
     assert found(spark, [], [(1, "a")], 5) == []
     assert found(spark, [(1, None)], [(1, "a")], 5) == []
     assert found(spark, [(1, "a")], [], 5) == []
+
+
+def test_few_index_blocks_are_held_at_once(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "PIECE_BYTES", 100)
+    docs = spark.createDataFrame([(i, f"word{i} " * 10) for i in range(60)], "doc_id long, text string").coalesce(1)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in ranked_search.build_index(docs).blocks.inputFiles()]
+    held = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(held) > 20
+    assert max(held) <= ranked_search.HELD_BLOCKS

@@ -28,7 +28,9 @@ from vitrine.llm.work import saved
 
 # Terms are runs of letters, digits and characters beyond ASCII; only A-Z are lower-cased.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-PIECE_BYTES = 16 << 20
+# Text of an index block.  A task holds few blocks at once, however many it writes or reads.
+PIECE_BYTES = 4 << 20
+HELD_BLOCKS = 2
 QUERY_ITEMS = 256
 QUERY_TERMS = 100_000
 # Places read from each list at first; later rounds read twice as many.
@@ -92,7 +94,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Ind
     total = rows.select("text").mapInArrow(_sizes, "docs long, terms long").agg(F.sum("docs"), F.sum("terms")).first()
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"block long, keys array<{kind}>, terms array<string>, ends binary, docs binary, impacts binary, falling binary"
-    return Index(saved(rows.mapInArrow(_lists(total[0] or 0, total[1] or 1), schema), "impact-lists"), total[0] or 0)
+    return Index(saved(rows.mapInArrow(_lists(total[0] or 0, total[1] or 1), schema), "impact-lists", group_rows=HELD_BLOCKS), total[0] or 0)
 
 
 def _numbers(value: pa.Scalar) -> np.ndarray:

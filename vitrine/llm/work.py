@@ -17,8 +17,15 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
-    """Write ``df`` under a fresh path of the shared folder and read it back."""
+def saved(df: DataFrame, name: str, compression: str = "zstd", group_rows: int | None = None) -> DataFrame:
+    """Write ``df`` under a fresh path of the shared folder and read it back.
+
+    Tasks that write or read the table hold up to ``group_rows`` of its rows at once.  Rows of
+    megabytes need a small number: by default it is 100 or more, whatever their size.
+    """
     spark, path = df.sparkSession, new_path(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
+    writer = df.write.option("compression", compression)
+    if group_rows:
+        writer = writer.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
