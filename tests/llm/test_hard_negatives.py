@@ -59,3 +59,12 @@ def test_copies_of_a_row_are_other_rows(spark):
 
 def test_empty_table(spark):
     assert found(spark, [], 5) == found(spark, [(1, None, [1.0])], 1) == []
+
+
+def test_copied_query_blocks_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FEW_BLOCKS", 1)
+    queries, index = spark.range(3).withColumnRenamed("id", "block"), spark.range(40).withColumnRenamed("id", "tree")
+    met = blocks.met(index, "tree", queries)
+    assert met.distinct().count() == 120
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

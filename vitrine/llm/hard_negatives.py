@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from vitrine.llm.blocks import FEW_BLOCKS, met
 from vitrine.llm.work import saved
 
-LEAF_ROWS = 32
+LEAF_ROWS = 128
 FAN = 8  # boxes in a box
 TREE_ROWS = LEAF_ROWS * FAN**2
+HELD_TREES = 8  # in a task that writes or reads trees
 QUERY_ROWS = 512
 ANY_SCORE = 1 << 62
 
@@ -77,7 +78,7 @@ def build_trees(rows: DataFrame) -> DataFrame:
     """R-trees of all ``rows``, as :func:`whole_vectors` gives them, each with neighbouring rows."""
     slab = [F.col("label"), F.try_element_at("vector", F.lit(1)), F.col("row")]
     ordered = rows.repartitionByRange(*slab).sortWithinPartitions(*slab)
-    return saved(ordered.mapInArrow(_pack, "tree long, rows array<long>, keys array<long>, labels array<long>, vectors binary"), "vector-trees")
+    return saved(ordered.mapInArrow(_pack, "tree long, rows array<long>, keys array<long>, labels array<long>, vectors binary"), "vector-trees", group_rows=HELD_TREES)
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
