@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import curriculum
-from vitrine.llm.queries import SCHEDULES
+from vitrine.llm.queries import SCHEDULES, training_mix
 
 
 def docs_of(spark, sizes: dict):
@@ -74,3 +74,20 @@ def test_empty_and_wordless(spark):
     blank = spark.createDataFrame([(1, None, None), (1, None, None), (2, "a", " ")], "doc_id long, source string, text string")
     assert [(r["size"], r.taken, r.positions) for r in curriculum.plan(blank, SCHEDULES).collect()] == [(0, 0, [])] * 3
     assert curriculum.mixed(blank, SCHEDULES).count() == 0
+
+
+def test_counts_come_from_the_mix_itself(spark, tmp_path):
+    docs = docs_of(spark, {"a": [10, 4, 0] * 20, "b": [7] * 30, "c": [300]})
+    docs.unionByName(docs.limit(5)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = training_mix(spark, str(tmp_path)).collect()
+    mix = curriculum.training_order(curriculum.plan(spark.read.parquet(f"{tmp_path}/documents.parquet"), SCHEDULES)).orderBy("place").collect()
+    assert [r.place for r in mix] == list(range(1, len(mix) + 1))
+    assert [r.due for r in mix] == sorted(r.due for r in mix)
+    words, first = 0, {}
+    for r in mix:
+        first.setdefault(r.row, (r.doc_id, r.due, words))
+        words += r.words
+        assert r.upto == words
+    assert len(rows) == 96
+    assert sum(r.taken for r in rows) == words
+    assert sorted((r.doc_id, r.first_due, r.words_before) for r in rows if r.first_due is not None) == sorted(first.values())

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType
 
 from vitrine.llm.words import split
 from vitrine.llm.work import saved
+from vitrine.operators.prefix import ordered_prefix
 
 Schedule = Sequence[tuple[float, float]]
 
@@ -81,13 +82,14 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], max_passes:
 def plan(docs: DataFrame, schedules: Sequence[Schedule], max_passes: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
     """What the mix takes of each row of ``docs``.
 
-    Returns ``key, size, source_size, target, taken, positions``: ``taken`` counts
+    Returns ``key, size, source_size, target, taken, positions, row``: ``taken`` counts
     words, repeats included.  The source's last pass ends in the middle of a document
     when its target does, so the taken words meet the target to the word.
     ``positions`` holds the time, 0 to 1, at which each pass over the document is due.
-    Texts without words take part with size 0.  Equal rows are interchangeable.
+    Texts without words take part with size 0.  Equal rows are interchangeable; ``row``
+    is one number for each row, also for copies.
     """
-    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.monotonically_increasing_id().alias("row"))
     sized = saved(sized.withColumn("order", F.xxhash64("key", F.lit(seed))), "sizes")
     sized = sized.withColumn("slice", F.shiftrightunsigned("order", 64 - (SLICES - 1).bit_length()))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -117,7 +119,22 @@ def plan(docs: DataFrame, schedules: Sequence[Schedule], max_passes: int = 3, ke
 
     positions = F.when(begun > 0, F.transform(F.sequence(F.lit(0).cast("long"), begun - 1), due)).otherwise(F.array().cast("array<double>"))
     taken = F.col("passes") * F.col("size") + F.col("part")
-    return placed.select(F.col("key").alias(key), "size", "source_size", "target", taken.alias("taken"), positions.alias("positions"))
+    return placed.select(F.col("key").alias(key), "size", "source_size", "target", taken.alias("taken"), positions.alias("positions"), "row")
+
+
+def passes(chosen: DataFrame) -> DataFrame:
+    """One row for each pass over a document of a :func:`plan`: when it is ``due``, and how many ``words`` it takes."""
+    left = F.col("taken") - F.col("pass") * F.col("size")
+    each = chosen.select(*chosen.drop("positions").columns, F.posexplode("positions").alias("pass", "due"))
+    return each.withColumn("words", F.greatest(F.lit(0), F.least("size", left)))
+
+
+def training_order(chosen: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The :func:`passes` of all sources mixed by due time.
+
+    ``place`` counts them from 1, and ``upto`` the words of the mix up to the end of each.
+    """
+    return ordered_prefix(passes(chosen), [F.col(c) for c in ("due", key, "pass", "size", "row")], {"words": "upto"}, "place")
 
 
 def mixed(docs: DataFrame, schedules: Sequence[Schedule], max_passes: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
@@ -128,7 +145,5 @@ def mixed(docs: DataFrame, schedules: Sequence[Schedule], max_passes: int = 3, k
     key are left out.
     """
     chosen = plan(docs.filter(F.col(key).isNotNull()), schedules, max_passes, key, source, text, seed)
-    whole = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5).cast("int")
-    whole = F.when(F.col("size") > 0, whole).otherwise(F.size("positions"))
-    turns = chosen.select(F.col(key).alias("__key"), F.explode(F.slice("positions", F.lit(1), whole)).alias("__due"))
+    turns = passes(chosen).filter(2 * F.col("words") >= F.col("size")).select(F.col(key).alias("__key"), F.col("due").alias("__due"))
     return docs.join(turns, F.col(key) == F.col("__key")).repartitionByRange("__due", "__key").sortWithinPartitions("__due", "__key").select(*docs.columns)

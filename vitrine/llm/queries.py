@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import contamination, curriculum, hard_negatives, language_model, perspectives, quality, ranked_search, repeats, sentence_pieces, simhash, token_files, toxicity, urls
-from vitrine.llm.work import new_path
+from vitrine.llm.work import new_path, saved
 
 # Source weights over the course of training, dealt to the sources in turn; on average they weigh 5, 2 and 1.
 SCHEDULES = [[(0.0, 2.5), (1.0, 7.5)], [(0.0, 2.0), (1.0, 2.0)], [(0.0, 1.5), (1.0, 0.5)]]
@@ -56,9 +56,12 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the curriculum takes of each document, and when it is first due."""
-    chosen = curriculum.plan(_table(spark, folder, "documents"), SCHEDULES)
-    return chosen.select("doc_id", "size", "source_size", "target", "taken", F.element_at(F.array_append("positions", F.lit(None)), 1).alias("first_due"))
+    """How many words of each document are in the curriculum's mix, when it is first due, and how many words come before it."""
+    chosen = saved(curriculum.plan(_table(spark, folder, "documents"), SCHEDULES), "mix-plan")
+    turns = curriculum.training_order(chosen).groupBy("row")
+    found = turns.agg(F.sum("words").alias("in_mix"), F.min("due").alias("first_due"), F.min(F.col("upto") - F.col("words")).alias("words_before"))
+    taken = F.coalesce("in_mix", F.lit(0).cast("long")).alias("taken")
+    return chosen.join(found, "row", "left").select("doc_id", "size", "source_size", "target", taken, "first_due", "words_before")
 
 
 def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
