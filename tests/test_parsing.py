@@ -8,9 +8,10 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from line_tables import line_table
-from vitrine.sources.lines import long_form, parse_records
+from vitrine.sources.lines import long_form, parse_records, split_fields
 from vitrine.sources.spreadsheets import (
     customer_records,
     product_records,
@@ -107,3 +108,9 @@ def test_register_without_ids_fails_by_name(spark):
     stores = line_table(spark, {"s.csv": (1, "t\n,,\nn\nCidade,Estado\nRecife,PE")})
     with pytest.raises(Exception, match="store file lacks a required column: s.csv"):
         store_records(stores).collect()
+
+
+def test_lines_without_quotes_are_cut_at_their_commas(spark):
+    lines = ["a,b", "", ",", "a,,", ",,a", " a , b\t", "a.b|c,d*", "é,\r", "a\nb,c"]
+    cut = spark.createDataFrame([(x,) for x in lines], "line string").select("line", split_fields(F.col("line")).alias("fields"))
+    assert {r["line"]: r["fields"] for r in cut.collect()} == {x: x.split(",") for x in lines}
