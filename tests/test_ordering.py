@@ -51,3 +51,15 @@ def test_ordered_prefix_matches_running_sum(spark):
         running += v
         expected[i] = (pos, running)
     assert {r["id"]: (r["pos"], r["acc"]) for r in out} == expected
+
+
+def test_one_large_file_is_numbered_in_several_tasks(spark):
+    lines = spark.range(1, 600_001).select(F.lit(1).alias("lote"), F.lit("a.csv").alias("arquivo"), F.col("id").cast("int").alias("linha"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = dense_number(lines, "n").groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.count_if(F.col("n") != F.col("linha")).alias("wrong")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["rows"] for r in found) == 600_000
+    assert sum(r["wrong"] for r in found) == 0
+    assert max(r["rows"] for r in found) < 600_000
