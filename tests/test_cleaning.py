@@ -43,6 +43,13 @@ def test_dates(spark):
     ]
 
 
+def test_white_space_is_not_trimmed_apart(spark):
+    """The patterns take white space along, which is cheaper than trimming every value first."""
+    df = spark.createDataFrame([("\u00a07\u2003",)], "v string").select(*[fn(F.col("v")) for fn in (c.parse_id, c.parse_quantity, c.parse_money)])
+    assert "trim(" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert list(df.first()) == [7, 7, D("7.00")]
+
+
 def test_gender(spark):
     values = ["M", "F", "Masculino", "Feminino", "MASCULINO", " feminino ", "m", "\tf", "X", "Outro", "NÃO INFORMADO", None]
     assert one_column(spark, values, c.standardize_gender) == [
