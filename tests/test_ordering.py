@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import dense_number, first_per_key
+from vitrine.operators.ordering import dense_number, dense_number_in_place, first_per_key
 from vitrine.operators.prefix import ordered_prefix
 
 
@@ -63,3 +63,22 @@ def test_one_large_file_is_numbered_in_several_tasks(spark):
     assert sum(r["rows"] for r in found) == 600_000
     assert sum(r["wrong"] for r in found) == 0
     assert max(r["rows"] for r in found) < 600_000
+
+
+def test_numbers_in_place_match_sorted_positions(spark):
+    rows = _rows(3000)
+    expected = {(l, a, n): i for i, (l, a, n, _) in enumerate(sorted(rows), start=1)}
+    for parts, block in [(1, 1 << 20), (7, 100), (3, 64), (2, 1)]:
+        df = spark.createDataFrame(rows, "lote int, arquivo string, linha int, k int").repartition(parts)
+        numbered = dense_number_in_place(df, "n", block_rows=block)
+        assert {(r["lote"], r["arquivo"], r["linha"]): r["n"] for r in numbered.collect()} == expected
+        assert numbered.columns == [*df.columns, "n"]
+
+
+def test_numbers_in_place_leave_rows_where_they_are(spark):
+    rows = _rows(3000)
+    df = spark.createDataFrame(rows, "lote int, arquivo string, linha int, k int")
+    plan = dense_number_in_place(df, "n")._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan
+    twice = dense_number_in_place(df.unionByName(df), "n")
+    assert sorted(r["n"] for r in twice.collect()) == list(range(1, 6001))
