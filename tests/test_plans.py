@@ -50,3 +50,17 @@ def test_reports_aggregate_before_joining(spark):
     plan = reports.monthly_revenue_profit(mart)._jdf.queryExecution().optimizedPlan().toString()
     # The first aggregate over the fact is keyed by its date key, below the join to the calendar.
     assert plan.index("Join") < plan.rindex("Aggregate [sk_tempo")
+
+
+def test_customers_are_counted_by_month_and_keys_by_column(spark):
+    raw = raw_inputs(
+        spark,
+        {"clientes_000.csv": (1, CUSTOMERS)},
+        {"produtos_000.csv": (1, PRODUCTS)},
+        {"lojas_000.csv": (1, STORES)},
+        {"vendas_2022_000.csv": (1, SALES_2022)},
+    )
+    mart = build_mart(raw)
+    growth = reports.monthly_growth_ytd(mart)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [sk_tempo" not in growth  # no sums by day and customer, which are nearly as many as the sales
+    assert "Generate" not in quality.orphan_key_counts(mart)._jdf.queryExecution().optimizedPlan().toString()
