@@ -80,6 +80,22 @@ def test_stop_between_fact_and_rejects(spark, work, mart, monkeypatch):
     assert rejects.count() == mart.rejeitos.count()
 
 
+def test_lines_are_parsed_once(spark, work, mart, monkeypatch):
+    """Both writes of an epoch start from the resolved sales, not from the text of the lines."""
+    paths = IngestPaths(f"{work}/landing", f"{work}/fato", f"{work}/rej", f"{work}/ck")
+    line_table(spark, dict([next(iter(SALES.items()))])).coalesce(1).write.parquet(paths.landing)
+    write, plans = EpochSink.write, []
+
+    def noting(self, df, epoch):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        write(self, df, epoch)
+
+    monkeypatch.setattr(EpochSink, "write", noting)
+    start_sales_ingest(spark, paths, mart.dim_cliente, mart.dim_produto, mart.dim_loja).awaitTermination()
+    assert len(plans) == 2
+    assert all("InMemoryRelation" in p and "split(" not in p.split("InMemoryRelation")[0] for p in plans)
+
+
 def test_epoch_sink_is_exactly_once(spark, work):
     sink = EpochSink(spark, f"{work}/out")
     first = spark.createDataFrame([(1,), (2,)], "x int")

@@ -64,17 +64,15 @@ def start_sales_ingest(
     )
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        # The batch feeds two writes; keep it for both (the documented
-        # foreachBatch pattern), then release it.
-        batch.persist()
+        # The resolved sales are numbered and feed two writes; keep them, so
+        # that lines are parsed once, then release them.
+        resolved = resolve_sales(typed_sales(sales_records(batch)), customers, products, stores).persist()
         try:
-            typed = typed_sales(sales_records(batch))
-            resolved = resolve_sales(typed, customers, products, stores)
             fact = fact_sales(resolved, first_key=(epoch + 1) * EPOCH_SHIFT)
             EpochSink(spark, paths.fact).write(fact, epoch)
             EpochSink(spark, paths.rejects).write(sales_rejects(resolved), epoch)
         finally:
-            batch.unpersist()
+            resolved.unpersist()
 
     writer = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
