@@ -1,9 +1,9 @@
-"""The lookup join gives the same rows on its broadcast and hot-key paths."""
+"""The lookup join gives the same rows on its broadcast, array and hot-key paths."""
 
 from __future__ import annotations
 
 from vitrine import config
-from vitrine.operators.joins import hot_keys, lookup
+from vitrine.operators.joins import hot_keys, key_places, lookup
 
 
 def test_lookup_paths_agree(spark):
@@ -34,3 +34,15 @@ def test_large_lookups_scan_the_probe_once(spark, work):
     assert x._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
     expected = {(i, i % 3, i % 5, *[k * 100 if k < 4 else None for k in (i, i % 3, i % 5)]) for i in range(100)}
     assert {tuple(r) for r in x.collect()} == expected
+
+
+def test_large_lookups_of_close_keys_leave_the_probe_in_place(spark):
+    keys = [k for k in range(-4000, 4000) if k % 7]
+    side = spark.createDataFrame([(k, k * 100) for k in keys], "k int, sk int")
+    values = [*range(-5000, 5000, 3), None, 2**31 - 1]
+    found = lookup(spark.createDataFrame([(v,) for v in values], "k int"), side, "k", "k", ["sk"], max_rows=1000)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    known = set(keys)
+    assert sorted(found.collect(), key=str) == sorted([(v, v * 100 if v in known else None) for v in values], key=str)
+    assert key_places(side.unionByName(side.limit(1)), "k", ["sk"], 1000) is None
+    assert key_places(spark.createDataFrame([(k * 10_000, k) for k in range(9)], "k int, sk int"), "k", ["sk"], 1000) is None
