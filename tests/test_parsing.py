@@ -114,3 +114,13 @@ def test_lines_without_quotes_are_cut_at_their_commas(spark):
     lines = ["a,b", "", ",", "a,,", ",,a", " a , b\t", "a.b|c,d*", "é,\r", "a\nb,c"]
     cut = spark.createDataFrame([(x,) for x in lines], "line string").select("line", split_fields(F.col("line")).alias("fields"))
     assert {r["line"]: r["fields"] for r in cut.collect()} == {x: x.split(",") for x in lines}
+
+
+def test_width_is_tested_without_splitting_the_line(spark):
+    lines = line_table(spark, {"f.csv": (1, 'a,b\n1,2\n"1,5",2\n,\n3')})
+    plan = parse_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [node for node in plan.splitlines() if "Filter" in node and "split(" in node]
+    assert [r["fields"] for r in parse_records(lines).orderBy("linha").collect()] == [["1", "2"], ["1,5", "2"], ["", ""], ["3"]]
+    for wide in ("1,2,", '"1",2,3'):
+        with pytest.raises((PySparkException, Py4JJavaError), match="wider than its header"):
+            parse_records(line_table(spark, {"f.csv": (1, f"a,b\n{wide}")})).collect()
