@@ -6,6 +6,7 @@ Register and sales contents are made up for the tests.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -208,6 +209,19 @@ def test_rejects_enter_when_their_ids_are_registered(spark, work):
     assert got.fato_vendas.select("sk_venda").distinct().count() == 5
 
 
+def test_batch_in_one_split_is_parsed_by_many_tasks(spark, work):
+    """The sales files of each batch lie in one split of their table."""
+    sales = {f"v{lote}.csv": (lote, "\n".join([HEAD_S, *["2022-01-01,1,10,1,1,0,40"] * 20000])) for lote in (1, 2)}
+    raw = raw_inputs(spark, {"c.csv": (1, f"{HEAD_C}\n1,Ana,F,")}, {"p.csv": (1, f"{HEAD_P}\n10,Mouse,Acc,Alfa,40,20")}, {"l.csv": (1, STORES)}, sales)
+    for lote in (1, 2):
+        raw.sales.filter(F.col("lote") == lote).coalesce(1).write.mode("append").parquet(f"{work}/lines")
+    stored = replace(raw, sales=spark.read.schema(raw.sales.schema).parquet(f"{work}/lines"))
+    run = loads.append_load(spark, stored, f"{work}/mart", 2).run
+    parsed = spark.read.parquet(MartStore(spark, f"{work}/mart").run_path(run, f"{loads.STAGING}/vendas_resolvidas"))
+    parts = [r["count"] for r in parsed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(parts) == 20000 and max(parts) < 10000
+
+
 def test_report_on_a_mart_too_faulty_to_publish(spark, work):
     """A name beyond its column's length stops the load, not the report."""
     sources = {"cadastro_clientes": f"{HEAD_C}\n1,{'x' * 151},F,", "cadastro_produtos": f"{HEAD_P}\n10,Mouse,Acc,Alfa,40,20", "cadastro_lojas": STORES, "base_vendas": f"{HEAD_S}\n2022-01-01,1,10,1,1,0,40"}
